@@ -37,4 +37,4 @@ def incoming_payment_method(method="payment_method") -> Column:
 
 def money_text(x) -> Column:
     """Decimal amount as text with two places and no grouping."""
-    return F.format_string("%.2f", as_col(x).cast("decimal(38,2)"))
+    return as_col(x).cast("decimal(38,2)").cast("string")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import inventory, reports, sales
+from tillwise.operators import browse, inventory, ledger, reports, sales
 from tillwise.sources.tables import load_tables
 
 # The store's posted history ends with November 2025; jobs that stamp rows or
@@ -126,3 +126,90 @@ def backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports of every run date of November 2025, as a timed run would make them."""
     t = load_tables(spark, folder)
     return reports.backfill_reports(t, "2025-11-01", "2025-11-30", as_of=DEFAULT_AS_OF)
+
+
+# Browsing and lookups -----------------------------------------------------------
+
+def search_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Second page of active products matching 'pro', dearest first."""
+    return browse.search_products(load_tables(spark, folder), search="pro", status="Active",
+                                  sort="price_desc", page=2, limit=10)
+
+
+def product_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return browse.product_lookup(t, browse.scanned_barcodes(t))
+
+
+def stock_log_details(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.stock_log_details(load_tables(spark, folder), start_time="2025-01-01")
+
+
+def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.audit_trail(load_tables(spark, folder), table_name="products")
+
+
+def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.transaction_history(load_tables(spark, folder), status="Completed", page=3, limit=10)
+
+
+def transaction_details(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.transaction_details(load_tables(spark, folder))
+
+
+def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.receipt_documents(load_tables(spark, folder))
+
+
+def reconcile_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.reconcile_sale_totals(load_tables(spark, folder))
+
+
+def search_users(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.search_users(load_tables(spark, folder))
+
+
+def notification_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.notification_counts(load_tables(spark, folder))
+
+
+def notification_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.notification_inbox(load_tables(spark, folder))
+
+
+# Stock ledgers and alerts ---------------------------------------------------------
+
+def sale_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.sale_stock_ledger(load_tables(spark, folder))
+
+
+def closing_stock_after_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.closing_stock_after_sales(load_tables(spark, folder))
+
+
+def sale_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.sale_stock_alerts(load_tables(spark, folder))
+
+
+def high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.high_value_alerts(load_tables(spark, folder))
+
+
+def sale_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.sale_alert_notifications(load_tables(spark, folder))
+
+
+def reconcile_stock_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.reconcile_stock_logs(load_tables(spark, folder))
+
+
+def apply_stock_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.apply_stock_adjustments(load_tables(spark, folder))
+
+
+def adjustment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.adjustment_alerts(load_tables(spark, folder))
+
+
+def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.adjust_stock(load_tables(spark, folder))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import browse, inventory, ledger, reports, sales
+from tillwise.functions.columns import cast_to
+from tillwise.operators import browse, changes, inventory, ledger, posting, reports, sales
 from tillwise.sources.tables import load_tables
 
 # The store's posted history ends with November 2025; jobs that stamp rows or
@@ -213,3 +214,64 @@ def adjustment_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.adjust_stock(load_tables(spark, folder))
+
+
+# Sale posting -------------------------------------------------------------------------
+
+def validate_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return posting.validate_sales(load_tables(spark, folder).sale_documents)
+
+
+def check_stock(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return posting.check_stock(t, t.sale_documents)
+
+
+def post_sale_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return posting.post_sale_documents(load_tables(spark, folder))
+
+
+# Catalogue, settings, sales and notification requests ---------------------------------
+
+def validate_products(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.validate_products(load_tables(spark, folder))
+
+
+def ingest_products(spark: SparkSession, folder: str) -> DataFrame:
+    return cast_to(changes.ingest_products(load_tables(spark, folder)), changes.INGEST_COLUMNS)
+
+
+def apply_product_patches(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.apply_product_patches(load_tables(spark, folder))
+
+
+def product_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.product_change_audit(load_tables(spark, folder)).select(*changes.AUDIT_COLUMNS)
+
+
+def price_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.price_change_alerts(load_tables(spark, folder))
+
+
+def delete_products(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.delete_products(load_tables(spark, folder)).select("product_id", "outcome")
+
+
+def delete_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.delete_categories(load_tables(spark, folder)).select("category_id", "outcome")
+
+
+def apply_category_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.apply_category_changes(load_tables(spark, folder))
+
+
+def upsert_settings(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.upsert_settings(load_tables(spark, folder))
+
+
+def set_sale_status(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.set_sale_status(load_tables(spark, folder))
+
+
+def mark_notifications_read(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.mark_notifications_read(load_tables(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime re-planning, skewed
 # join splitting, partition coalescing), the store's wall clock read as UTC so
@@ -30,22 +30,27 @@ def build_session(master: str | None = None, app_name: str = "tillwise",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage or keep streaming state write below it. It must be
-    set by whoever runs the job (tests set their own scratch folder).
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    if spark.sparkContext.getCheckpointDir() is None:
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``
+    (or the context's checkpoint directory), or None when neither is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root or None
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder so that later plans
+    start from it and a lost executor does not recompute its history. Without
+    a configured folder the lineage is kept as it is."""
+    if checkpoint_root(df.sparkSession) is None:
+        return df
+    return df.checkpoint()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    root = checkpoint_root(spark)
+    if root is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")

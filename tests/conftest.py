@@ -23,7 +23,8 @@ def sf_dir(sf: str = "0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "tillwise-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[8]", "tillwise-tests", {"spark.sql.shuffle.partitions": "8",
+                                                           "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tillwise-ckpt-")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.columns import cast_to
-from tillwise.operators import browse, changes, inventory, ledger, posting, reports, sales
+from tillwise.operators import browse, changes, inventory, ledger, posting, reports, sales, users
 from tillwise.sources.tables import load_tables
 
 # The store's posted history ends with November 2025; jobs that stamp rows or
@@ -275,3 +275,37 @@ def set_sale_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def mark_notifications_read(spark: SparkSession, folder: str) -> DataFrame:
     return changes.mark_notifications_read(load_tables(spark, folder))
+
+
+# Users and logins ---------------------------------------------------------------------------
+
+# The request feed runs through December 2025; session views look at its end.
+FEED_AS_OF = "2026-01-01 00:00:00"
+
+
+def validate_users(spark: SparkSession, folder: str) -> DataFrame:
+    return users.validate_users(load_tables(spark, folder))
+
+
+def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
+    return users.ingest_users(load_tables(spark, folder)).select(*users.INGEST_USER_COLUMNS)
+
+
+def apply_user_patches(spark: SparkSession, folder: str) -> DataFrame:
+    return users.apply_user_patches(load_tables(spark, folder))
+
+
+def retire_users(spark: SparkSession, folder: str) -> DataFrame:
+    return users.retire_users(load_tables(spark, folder)).select("user_id", "outcome")
+
+
+def login_lockouts(spark: SparkSession, folder: str) -> DataFrame:
+    return users.login_lockouts(load_tables(spark, folder))
+
+
+def security_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return users.security_alerts(load_tables(spark, folder))
+
+
+def active_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return users.active_sessions(load_tables(spark, folder), FEED_AS_OF)

@@ -41,35 +41,46 @@ def with_slices(df: DataFrame, key: str, lead: str, max_rows: int = DEFAULT_MAX_
     ).drop("_cuts")
 
 
-def running_sums(df: DataFrame, key: str, order: list[str], sums: dict[str, str | Column],
+def running_sums(df: DataFrame, key: str, order: list[str], sums: dict,
                  exclusive: bool = False, max_rows: int = DEFAULT_MAX_ROWS,
                  slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Running sums per ``key`` in ``order``: for each ``out: value`` of ``sums``,
-    column ``out`` sums ``value`` (NULL as 0) over the key's rows up to and
-    including the row, or over earlier rows only when ``exclusive``. ``order``
-    must be unique per key; its first column is used for slicing."""
+    """Running aggregates per ``key`` in ``order``. Each ``out: value`` of
+    ``sums`` gives column ``out``: the sum of ``value`` (NULL as 0) over the
+    key's rows up to and including the row, or over earlier rows only when
+    ``exclusive``. A value given as ``(column, "max")`` gives the running
+    maximum instead (NULL when there is none). ``order`` must be unique per
+    key; its first column is used for slicing."""
     x = df
     names = []
     for i, (out, value) in enumerate(sums.items()):
+        how = "sum"
+        if isinstance(value, tuple):
+            value, how = value
         v = F.col(value) if isinstance(value, str) else value
-        x = x.withColumn(f"_v{i}", F.coalesce(v, F.lit(0)).cast("long"))
-        names.append((out, f"_v{i}"))
+        v = F.coalesce(v, F.lit(0)).cast("long") if how == "sum" else v
+        x = x.withColumn(f"_v{i}", v)
+        names.append((out, f"_v{i}", how))
     x = with_slices(x, key, order[0], max_rows, slices)
     upto = Window.unboundedPreceding, (-1 if exclusive else Window.currentRow)
     w = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(*upto)
     before = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    agg = {"sum": F.sum, "max": F.max}
     local = x
-    for out, v in names:
-        local = local.withColumn(f"_l{v}", F.coalesce(F.sum(v).over(w), F.lit(0)))
-    totals = x.groupBy(key, SLICE).agg(*[F.sum(v).alias(f"_t{v}") for _, v in names])
+    for out, v, how in names:
+        local = local.withColumn(f"_l{v}", agg[how](v).over(w))
+    totals = x.groupBy(key, SLICE).agg(*[agg[how](v).alias(f"_t{v}") for _, v, how in names])
     offsets = totals
-    for _, v in names:
-        offsets = offsets.withColumn(f"_o{v}", F.sum(f"_t{v}").over(before))
-    offsets = offsets.where(F.col(SLICE) > 0).select(key, SLICE, *[f"_o{v}" for _, v in names])
+    for _, v, how in names:
+        offsets = offsets.withColumn(f"_o{v}", agg[how](f"_t{v}").over(before))
+    offsets = offsets.where(F.col(SLICE) > 0).select(key, SLICE, *[f"_o{v}" for _, v, _ in names])
     res = local.join(F.broadcast(offsets), [key, SLICE], "left")
-    for out, v in names:
-        res = res.withColumn(out, (F.col(f"_l{v}") + F.coalesce(F.col(f"_o{v}"), F.lit(0))).cast("long"))
-    drop = [SLICE] + [c for _, v in names for c in (v, f"_l{v}", f"_o{v}")]
+    for out, v, how in names:
+        if how == "sum":
+            res = res.withColumn(out, (F.coalesce(F.col(f"_l{v}"), F.lit(0))
+                                       + F.coalesce(F.col(f"_o{v}"), F.lit(0))).cast("long"))
+        else:
+            res = res.withColumn(out, F.greatest(F.col(f"_l{v}"), F.col(f"_o{v}")))
+    drop = [SLICE] + [c for _, v, _ in names for c in (v, f"_l{v}", f"_o{v}")]
     return res.drop(*drop)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.columns import cast_to
 from tillwise.operators import browse, changes, inventory, ledger, posting, reports, sales, users
+from tillwise.plans import feed
 from tillwise.sources.tables import load_tables
 
 # The store's posted history ends with November 2025; jobs that stamp rows or
@@ -309,3 +310,28 @@ def security_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return users.active_sessions(load_tables(spark, folder), FEED_AS_OF)
+
+
+# The whole request feed ---------------------------------------------------------------------
+
+def process_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.process_change_feed(load_tables(spark, folder))
+
+
+def audit_events(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.audit_events(load_tables(spark, folder))
+
+
+def system_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for users created by the feed and for November 2025's timed reports."""
+    t = load_tables(spark, folder)
+    timed = reports.backfill_reports(t, "2025-11-01", "2025-11-30", as_of=DEFAULT_AS_OF)
+    return feed.system_alerts(t, timed, DEFAULT_AS_OF)
+
+
+def rebuild_products_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.rebuild_products_snapshot(load_tables(spark, folder))
+
+
+def repair_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.repair_stale_reports(load_tables(spark, folder))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.columns import cast_to
-from tillwise.operators import browse, changes, inventory, ledger, posting, reports, sales, users
+from tillwise.operators import browse, changes, exports, inventory, ledger, posting, reports, sales, sketches, users
 from tillwise.plans import feed
 from tillwise.sources.tables import load_tables
 
@@ -335,3 +335,22 @@ def rebuild_products_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
     return feed.repair_stale_reports(load_tables(spark, folder))
+
+
+# Sketches and exports -------------------------------------------------------------------------
+
+def approx_sale_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_sale_value_quantiles(load_tables(spark, folder))
+
+
+def approx_distinct_products_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_products_daily(load_tables(spark, folder))
+
+
+def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The backup manifest of the stored tables (written by exports.backup_tables)."""
+    return exports.manifest(load_tables(spark, folder))
+
+
+def export_sql_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.sql_inserts(load_tables(spark, folder))

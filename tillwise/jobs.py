@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.columns import cast_to
 from tillwise.operators import browse, changes, exports, inventory, ledger, posting, reports, sales, sketches, users
 from tillwise.plans import feed
+from tillwise.session import scratch_path
 from tillwise.sources.tables import load_tables
+from tillwise.streaming import changes as stream_changes
+from tillwise.streaming import sales as stream_sales
+from tillwise.streaming import stock as stream_stock
 
 # The store's posted history ends with November 2025; jobs that stamp rows or
 # need "today" default to this moment so that reruns give the same rows.
@@ -354,3 +358,40 @@ def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_sql_inserts(spark: SparkSession, folder: str) -> DataFrame:
     return exports.sql_inserts(load_tables(spark, folder))
+
+
+# Streams: each runs over everything available in the folder's feed, keeping its
+# checkpoint and state in a fresh folder below spark.checkpoint.dir ------------------------
+
+def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_hourly_sales(spark, folder, scratch_path(spark, "stream_hourly_sales"))
+
+
+def stream_sale_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_sale_alerts(spark, load_tables(spark, folder), folder,
+                                           scratch_path(spark, "stream_sale_alerts"))
+
+
+def stream_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_sales_reports(spark, load_tables(spark, folder), folder,
+                                             scratch_path(spark, "stream_sales_reports"), FEED_AS_OF)
+
+
+def stream_post_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_post_sales(spark, load_tables(spark, folder), folder,
+                                          scratch_path(spark, "stream_post_sales"))
+
+
+def stream_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_stock.stream_stock_ledger(spark, load_tables(spark, folder), folder,
+                                            scratch_path(spark, "stream_stock_ledger"))
+
+
+def stream_login_lockouts(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_stock.stream_login_lockouts(spark, load_tables(spark, folder), folder,
+                                              scratch_path(spark, "stream_login_lockouts"))
+
+
+def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_changes.stream_change_feed(spark, load_tables(spark, folder), folder,
+                                             scratch_path(spark, "stream_change_feed"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import cast_to
 from tillwise.functions.money import money_text
 from tillwise.operators.ordered import DEFAULT_MAX_ROWS, previous_value, running_sums
+from tillwise.session import cut_lineage
 from tillwise.sources.tables import Tables
 
 SALE_ORDER = ["transaction_date", "transaction_id", "item_id"]
@@ -209,9 +210,7 @@ def adjust_stock(tables: Tables, events: DataFrame | None = None, max_rows: int
     """One ledger interleaving sale lines (any status) with applied stock counts
     per product, in (time, sales before counts, id) order from products.quantity.
 
-    A count starts a new segment: stock after any entry is the segment's base
-    (the count, or the opening stock before the first count) minus the units
-    sold since the segment began."""
+    Counts and sales are replayed with :func:`replay_stock`."""
     sales = _sale_lines(tables).select(
         F.lit("sale").alias("source"), F.col("item_id").alias("source_id"), "product_id",
         F.lit("Sale").alias("change_type"), F.col("transaction_date").alias("timestamp"),
@@ -223,21 +222,33 @@ def adjust_stock(tables: Tables, events: DataFrame | None = None, max_rows: int
         F.col("event_time").alias("timestamp"), F.lit(1).alias("kind_rank"), F.lit(0).cast("long").alias("sold"),
         F.col("quantity").cast("long").alias("set_to"))
     entries = sales.unionByName(counts)
-    order = ["timestamp", "kind_rank", "source_id"]
+    out = replay_stock(entries, _opening(tables), ["timestamp", "kind_rank", "source_id"], max_rows)
+    return out.select("source", "source_id", "product_id", "change_type", "previous_quantity", "new_quantity",
+                      (F.col("new_quantity") - F.col("previous_quantity")).cast("long").alias("quantity_change"),
+                      "timestamp")
+
+
+def replay_stock(entries: DataFrame, opening: DataFrame, order: list[str],
+                 max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Replay stock entries per product in ``order`` from ``opening``
+    (product_id, opening; 0 when missing). An entry either sells ``sold`` units
+    or, when ``set_to`` is not NULL, sets the stock to it. Adds
+    previous_quantity and new_quantity.
+
+    A count starts a new segment: stock after any entry is the segment's base
+    (the count, or the opening stock before the first count) minus the units
+    sold since the segment began."""
     run = running_sums(entries, "product_id", order,
                        {"seg": F.col("set_to").isNotNull().cast("long"), "cum_sold": "sold"}, max_rows=max_rows)
-    opening = _opening(tables)
-    # Base of each segment: the count that opened it, with the units sold before it.
+    run = cut_lineage(run)
     seg_base = run.where(F.col("set_to").isNotNull()).select(
-        "product_id", "seg", F.col("set_to").alias("base"), F.col("cum_sold").alias("base_sold"), "timestamp",
-        "kind_rank", "source_id")
+        "product_id", "seg", F.col("set_to").alias("base"), F.col("cum_sold").alias("base_sold"), *order)
     seg_prev = previous_value(seg_base.withColumn("_pair", F.struct("base", "base_sold")), "product_id", order,
                               "_pair", "_prev_pair", max_rows=max_rows)
     bases = seg_base.select("product_id", "seg", "base", "base_sold")
     x = run.join(bases, ["product_id", "seg"], "left").join(opening, "product_id", "left")
     base = F.coalesce(F.col("base"), F.col("opening"), F.lit(0))
-    new_q = base - (F.col("cum_sold") - F.coalesce(F.col("base_sold"), F.lit(0)))
-    x = x.withColumn("new_quantity", new_q)
+    x = x.withColumn("new_quantity", base - (F.col("cum_sold") - F.coalesce(F.col("base_sold"), F.lit(0))))
     # Stock just before a count: the previous segment's base less the units sold since.
     prev_for_counts = seg_prev.select(
         "product_id", "seg", F.col("_prev_pair.base").alias("pb"), F.col("_prev_pair.base_sold").alias("pbs"))
@@ -245,11 +256,9 @@ def adjust_stock(tables: Tables, events: DataFrame | None = None, max_rows: int
     before_count = (F.coalesce(F.col("pb"), F.col("opening"), F.lit(0))
                     - (F.col("base_sold") - F.coalesce(F.col("pbs"), F.lit(0))))
     previous = F.when(F.col("set_to").isNotNull(), before_count).otherwise(F.col("new_quantity") + F.col("sold"))
-    x = x.withColumn("previous_quantity", previous)
-    return x.select("source", "source_id", "product_id", "change_type",
-                    F.col("previous_quantity").cast("long"), F.col("new_quantity").cast("long"),
-                    (F.col("new_quantity") - F.col("previous_quantity")).cast("long").alias("quantity_change"),
-                    "timestamp")
+    x = x.withColumn("previous_quantity", previous.cast("long")).withColumn(
+        "new_quantity", F.col("new_quantity").cast("long"))
+    return x.drop("seg", "cum_sold", "base", "base_sold", "opening", "pb", "pbs")
 
 
 SALE_STOCK_LEDGER_SQL = """

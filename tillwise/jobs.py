@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.columns import cast_to
 from tillwise.operators import browse, changes, exports, inventory, ledger, posting, reports, sales, sketches, users
-from tillwise.plans import feed
+from tillwise.plans import bundles, feed
 from tillwise.session import scratch_path
 from tillwise.sources.tables import load_tables
 from tillwise.streaming import changes as stream_changes
@@ -395,3 +395,14 @@ def stream_login_lockouts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return stream_changes.stream_change_feed(spark, load_tables(spark, folder), folder,
                                              scratch_path(spark, "stream_change_feed"))
+
+
+# Bundles --------------------------------------------------------------------------------------
+
+def sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return bundles.sales_dashboard(load_tables(spark, folder), period="monthly")
+
+
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales report of the first half of 2025."""
+    return bundles.sales_report(load_tables(spark, folder), "2025-01-01", "2025-06-30")

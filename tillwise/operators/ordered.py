@@ -43,13 +43,14 @@ def with_slices(df: DataFrame, key: str, lead: str, max_rows: int = DEFAULT_MAX_
 
 def running_sums(df: DataFrame, key: str, order: list[str], sums: dict,
                  exclusive: bool = False, max_rows: int = DEFAULT_MAX_ROWS,
-                 slices: int = DEFAULT_SLICES) -> DataFrame:
+                 slices: int = DEFAULT_SLICES, sliced: bool = False) -> DataFrame:
     """Running aggregates per ``key`` in ``order``. Each ``out: value`` of
     ``sums`` gives column ``out``: the sum of ``value`` (NULL as 0) over the
     key's rows up to and including the row, or over earlier rows only when
     ``exclusive``. A value given as ``(column, "max")`` gives the running
     maximum instead (NULL when there is none). ``order`` must be unique per
-    key; its first column is used for slicing."""
+    key; its first column is used for slicing. Pass ``sliced=True`` when ``df``
+    already carries the ``_slice`` column of :func:`with_slices` (it is kept)."""
     x = df
     names = []
     for i, (out, value) in enumerate(sums.items()):
@@ -60,7 +61,8 @@ def running_sums(df: DataFrame, key: str, order: list[str], sums: dict,
         v = F.coalesce(v, F.lit(0)).cast("long") if how == "sum" else v
         x = x.withColumn(f"_v{i}", v)
         names.append((out, f"_v{i}", how))
-    x = with_slices(x, key, order[0], max_rows, slices)
+    if not sliced:
+        x = with_slices(x, key, order[0], max_rows, slices)
     upto = Window.unboundedPreceding, (-1 if exclusive else Window.currentRow)
     w = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(*upto)
     before = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -80,7 +82,7 @@ def running_sums(df: DataFrame, key: str, order: list[str], sums: dict,
                                        + F.coalesce(F.col(f"_o{v}"), F.lit(0))).cast("long"))
         else:
             res = res.withColumn(out, F.greatest(F.col(f"_l{v}"), F.col(f"_o{v}")))
-    drop = [SLICE] + [c for _, v, _ in names for c in (v, f"_l{v}", f"_o{v}")]
+    drop = ([] if sliced else [SLICE]) + [c for _, v, _ in names for c in (v, f"_l{v}", f"_o{v}")]
     return res.drop(*drop)
 
 

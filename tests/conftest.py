@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from tillwise.session import build_session
+from tillwise.session import build_session, checkpoint_root
 from tillwise.sources.schemas import ALL_TABLES
 from tillwise.sources.tables import load_tables
 
@@ -26,10 +26,8 @@ def spark():
     session = build_session("local[8]", "tillwise-tests", {"spark.sql.shuffle.partitions": "8",
                                                            "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tillwise-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if checkpoint_root(session) is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-ckpt-"))
     yield session
 
 

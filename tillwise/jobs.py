@@ -164,7 +164,7 @@ def transaction_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receipt_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return browse.receipt_documents(load_tables(spark, folder))
+    return browse.receipt_documents(load_tables(spark, folder)).drop("document")
 
 
 def reconcile_sale_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,9 +33,10 @@ def build_session(master: str | None = None, app_name: str = "tillwise",
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``
     (or the context's checkpoint directory), or None when neither is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root and spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root or None
 
 

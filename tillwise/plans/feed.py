@@ -221,8 +221,14 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
     audit_rows = cast_to(audit.select(
         F.abs(F.xxhash64("source_event_id", "action")).alias("audit_id"), "user_id", "action", "table_name",
         "record_id", "timestamp"), [(f.name, f.dataType.simpleString()) for f in AUDIT_LOG.fields])
+    read = changes.mark_notifications_read(tables, events).select("notification_id", F.lit("Read").alias("_read"))
+    gone_users = users.retire_users(tables, events).where(F.col("outcome") == "deleted").select("user_id")
+    stored_notes = (tables.notifications.join(read, "notification_id", "left")
+                    .withColumn("status", F.coalesce("_read", "status")).drop("_read")
+                    .join(gone_users, "user_id", "left_anti").select(*tables.notifications.columns))
     return {
         "outcomes": process_change_feed(tables, events),
+        "notifications": stored_notes,
         "products": rebuild_products_snapshot(tables, events),
         "product_categories": changes.apply_category_changes(tables, events).join(
             changes.delete_categories(tables, events).where(F.col("outcome") == "deleted").select("category_id"),

@@ -298,3 +298,23 @@ SELECT t.transaction_id, t.transaction_date, t.user_id, u.full_name AS cashier_n
        t.amount_paid, t.change_due, t.status, t.remarks, coalesce(l.items, []) AS items
 FROM pos_transactions t LEFT JOIN l ON l.transaction_id = t.transaction_id LEFT JOIN users u ON u.user_id = t.user_id
 """
+
+SEARCH_PRODUCTS_SQL = """
+WITH m AS (
+  SELECT p.*, c.category_name FROM products p LEFT JOIN product_categories c ON c.category_id = p.category_id
+  WHERE p.status = 'Active'
+    AND (p.product_name ILIKE '%pro%' OR p.barcode ILIKE '%pro%' OR c.category_name ILIKE '%pro%')),
+r AS (SELECT *, row_number() OVER (ORDER BY selling_price DESC, product_id) AS position, count(*) OVER () AS total
+      FROM m)
+SELECT position::BIGINT, product_id, product_name, barcode, category_name, selling_price, quantity, status,
+       total::BIGINT AS total_matches, ceil(total / 10.0)::BIGINT AS total_pages
+FROM r WHERE position > 10 AND position <= 20
+"""
+
+PRODUCT_LOOKUP_SQL = """
+WITH s AS (SELECT DISTINCT product.barcode AS barcode FROM change_events
+           WHERE kind IN ('product_create', 'product_patch') AND product.barcode IS NOT NULL)
+SELECT s.barcode, p.product_id IS NOT NULL AS found, p.product_id, p.product_name, c.category_name, p.selling_price,
+       p.quantity, p.status
+FROM s LEFT JOIN products p ON p.barcode = s.barcode LEFT JOIN product_categories c ON c.category_id = p.category_id
+"""

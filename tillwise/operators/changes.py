@@ -405,3 +405,29 @@ FROM notifications n LEFT JOIN one ON one.notification_id = n.notification_id
 LEFT JOIN allr ON allr.notification_id = n.notification_id
 WHERE coalesce(one.t, allr.t) IS NOT NULL AND n.status IS DISTINCT FROM 'Read'
 """
+
+VALIDATE_PRODUCTS_SQL = """
+WITH e AS (
+  SELECT event_id, kind, kind = 'product_create' AS c, product AS p,
+         coalesce(list_contains(set_fields, 'barcode'), false) AS n_barcode,
+         coalesce(list_contains(set_fields, 'product_name'), false) AS n_name,
+         coalesce(list_contains(set_fields, 'category_id'), false) AS n_category,
+         coalesce(list_contains(set_fields, 'selling_price'), false) AS n_price,
+         coalesce(list_contains(set_fields, 'cost_price'), false) AS n_cost,
+         coalesce(list_contains(set_fields, 'quantity'), false) AS n_quantity,
+         coalesce(list_contains(set_fields, 'status'), false) AS n_status
+  FROM change_events WHERE kind IN ('product_create', 'product_patch')),
+f AS (
+  SELECT event_id, kind, list_filter([
+    CASE WHEN (c OR n_barcode) AND coalesce(p.barcode <> '', false) = false THEN 'invalid_barcode' END,
+    CASE WHEN (c OR n_name) AND coalesce(p.product_name <> '', false) = false THEN 'invalid_name' END,
+    CASE WHEN (c OR n_category) AND coalesce(p.category_id >= 1, false) = false THEN 'invalid_category' END,
+    CASE WHEN (c OR n_price) AND coalesce(p.selling_price > 0, false) = false THEN 'invalid_selling_price' END,
+    CASE WHEN ((c AND p.cost_price IS NOT NULL) OR (NOT c AND n_cost))
+              AND coalesce(p.cost_price >= 0, false) = false THEN 'invalid_cost_price' END,
+    CASE WHEN (c OR n_quantity) AND coalesce(p.quantity >= 1, false) = false THEN 'invalid_quantity' END,
+    CASE WHEN NOT c AND n_status AND coalesce(p.status IN ('Active', 'Archived'), false) = false
+         THEN 'invalid_status' END], lambda x: x IS NOT NULL) AS errors
+  FROM e)
+SELECT event_id, kind, len(errors) = 0 AS valid, errors FROM f
+"""

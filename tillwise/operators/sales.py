@@ -290,3 +290,12 @@ SELECT (row_number() OVER (ORDER BY total_quantity DESC, product_id ASC NULLS LA
        product_id, product_name, total_quantity, total_revenue
 FROM agg ORDER BY total_quantity DESC, product_id ASC NULLS LAST LIMIT 10
 """
+
+SALES_TREND_WEEKLY_SQL = f"""
+WITH s AS (SELECT transaction_date::DATE AS d, total_amount FROM pos_transactions WHERE {_RANGE})
+SELECT strftime(d, '%Y') || '-W' || lpad(CAST(CASE WHEN month(d) = 1 AND week(d) >= 52 THEN 0
+                                                  WHEN month(d) = 12 AND week(d) = 1 THEN 53
+                                                  ELSE week(d) END AS VARCHAR), 2, '0') AS date_label,
+       sum(total_amount)::DECIMAL(22,2) AS total_revenue, count(*)::BIGINT AS total_sales_count
+FROM s GROUP BY 1
+"""

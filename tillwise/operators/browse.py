@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import cast_to, ceil_div
+from tillwise.functions.columns import cast_to, ceil_div, with_scalars
 from tillwise.functions.dates import exact_times, whole_days
 from tillwise.functions.money import money_text
 from tillwise.functions.text import matches_any
@@ -30,7 +30,7 @@ def page_of(df: DataFrame, order: list[Column], page: int, limit: int) -> DataFr
     rows = df.orderBy(*order).offset(skip).limit(limit) if skip else df.orderBy(*order).limit(limit)
     rows = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + skip).cast("long"))
     total = df.agg(F.count(F.lit(1)).alias("total"))
-    return rows.crossJoin(F.broadcast(total)).withColumn(
+    return with_scalars(rows, total).withColumn(
         "total_pages", ceil_div(F.col("total"), F.lit(limit)))
 
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import with_scalars
+
 from tillwise.functions.dates import date_literal
 from tillwise.operators import sales
 from tillwise.sources.tables import Tables
@@ -32,7 +34,7 @@ def sales_dashboard(tables: Tables, start_date=None, end_date=None, period: str
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.crossJoin(p)
+        out = with_scalars(out, p)
     return out
 
 
@@ -51,5 +53,5 @@ def sales_report(tables: Tables, start_date, end_date) -> DataFrame:
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.crossJoin(p)
+        out = with_scalars(out, p)
     return out

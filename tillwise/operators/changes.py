@@ -191,10 +191,11 @@ def product_change_audit(tables: Tables, events: DataFrame | None = None) -> Dat
         base.select("product_id", F.col("product_name").alias("orig_name")), "product_id")
     old_name = F.coalesce("name_before", "orig_name")
     x = x.where(F.col("old_value").isNull() | (F.col("old_value") != F.col("new_value")))
+    old_text = F.coalesce(F.col("old_value"), F.lit("NULL"))
     action = F.when(F.col("change") == "NAME_CHANGE",
-                    F.concat(F.lit("NAME_CHANGE: "), F.col("old_value"), F.lit(" -> "), F.col("new_value"))
-                    ).otherwise(F.concat(old_name, F.lit(" "), F.col("change"), F.lit(": "), F.col("old_value"),
-                                         F.lit(" -> "), F.col("new_value")))
+                    F.concat(F.lit("NAME_CHANGE: "), old_text, F.lit(" -> "), F.col("new_value"))
+                    ).otherwise(F.concat(F.coalesce(old_name, F.lit("NULL")), F.lit(" "), F.col("change"),
+                                         F.lit(": "), old_text, F.lit(" -> "), F.col("new_value")))
     return x.select("event_id", "change", F.col("actor_id").alias("user_id"), action.alias("action"),
                     F.lit("products").alias("table_name"), F.col("product_id").alias("record_id"), "old_value",
                     "new_value", F.col("event_time").alias("timestamp"), old_name.alias("name_before"))
@@ -254,7 +255,7 @@ def category_requests(tables: Tables, events: DataFrame | None = None) -> DataFr
     stored = tables.product_categories.select("category_id", F.lit(True).alias("_stored"))
     r = req.join(creates, "category_id", "left").join(stored, "category_id", "left")
     exists = F.col("_stored") | (F.col("_first_create") < order_key())
-    reason = (F.when(invalid, F.lit("invalid"))
+    reason = (F.when(invalid | F.col("category_id").isNull(), F.lit("invalid"))
               .when(~create & ~F.coalesce(exists, F.lit(False)), F.lit("unknown_category")))
     return r.withColumn("reason", reason)
 

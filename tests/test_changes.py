@@ -143,3 +143,22 @@ def test_stream_sale_alerts_equal_batch(spark, tables, tmp_path):
     want = [(tid, a) for tid, d in firsts.items() if d.total_amount is not None and d.total_amount >= D("10000")
             for a in admins]
     assert sorted((r.transaction_id, r.user_id) for r in got.collect()) == sorted(want)
+
+
+def test_ingest_products_matches_model(tables):
+    errs = {r.event_id: r.errors for r in changes.validate_products(tables).collect()}
+    known = {r.barcode for r in tables.products.collect()}
+    taken, want = set(), {}
+    for r in _requests(tables, "product_create"):
+        bc = r.product.barcode if r.product is not None else None
+        if errs[r.event_id]:
+            want[r.event_id] = ("rejected", "invalid", None)
+        elif bc in known:
+            want[r.event_id] = ("rejected", "barcode_exists", None)
+        elif bc in taken:
+            want[r.event_id] = ("rejected", "duplicate_barcode", None)
+        else:
+            taken.add(bc)
+            want[r.event_id] = ("created", None, r.product_id)
+    got = {r.event_id: (r.outcome, r.reason, r.product_id) for r in changes.ingest_products(tables).collect()}
+    assert got == want

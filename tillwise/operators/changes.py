@@ -10,12 +10,12 @@ sequential loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import cast_to
 from tillwise.functions.money import money_text
-from tillwise.operators.ordered import DEFAULT_MAX_ROWS, running_sums
+from tillwise.operators.ordered import DEFAULT_MAX_ROWS, previous_value, running_sums
 from tillwise.sources.schemas import PRODUCTS
 from tillwise.sources.tables import Tables
 
@@ -90,10 +90,13 @@ def ingest_products(tables: Tables, events: DataFrame | None = None) -> DataFram
     pre = (F.when(F.size("errors") > 0, F.lit("invalid"))
            .when(F.col("_known"), F.lit("barcode_exists")))
     r = r.withColumn("reason", pre)
-    # Among the requests still standing, the first per barcode is created.
-    w = Window.partitionBy(F.col("product.barcode"), F.col("reason").isNull()).orderBy(*ORDER)
-    r = r.withColumn("reason", F.when(F.col("reason").isNull() & (F.row_number().over(w) > 1),
-                                      F.lit("duplicate_barcode")).otherwise(F.col("reason")))
+    # Among the requests still standing, the first per barcode is created: a
+    # balanced running count of earlier standing requests with the same barcode.
+    standing = running_sums(r.where(F.col("reason").isNull()).withColumn("_bc_key", F.col("product.barcode")),
+                            "_bc_key", ORDER, {"_earlier": F.lit(1)}, exclusive=True).drop("_bc_key")
+    standing = standing.withColumn("reason", F.when(F.col("_earlier") > 0, F.lit("duplicate_barcode"))).drop(
+        "_earlier")
+    r = r.where(F.col("reason").isNotNull()).unionByName(standing)
     created = F.col("reason").isNull()
     out = r.select(
         "event_id", F.when(created, F.col("product_id")).alias("product_id"),
@@ -175,18 +178,19 @@ def product_change_audit(tables: Tables, events: DataFrame | None = None) -> Dat
         F.struct(F.lit(f).alias("field"), as_text[f](F.col(f)).alias("orig")) for f, _ in _AUDITED])).alias("o")
     ).select("product_id", "o.*")
     # The value before a patch is the latest earlier value of the same field.
-    w = Window.partitionBy("product_id", "field").orderBy(*ORDER)
-    x = changes.withColumn("prev", F.lag("new_value").over(w)).join(originals, ["product_id", "field"])
-    x = x.withColumn("old_value", F.coalesce("prev", "orig"))
-    # The name as it stood before the patch, for the action text.
-    names = x.where(F.col("field") == "product_name").select(
-        "product_id", F.col("event_time").alias("nt"), F.col("event_id").alias("ne"),
-        F.col("new_value").alias("name_after"))
-    stamp = ok.select("product_id", "event_id", "event_time")
-    name_before = (stamp.join(names, "product_id")
-                   .where(F.struct("nt", "ne") < F.struct("event_time", "event_id"))
-                   .groupBy("product_id", "event_id")
-                   .agg(F.max_by("name_after", F.struct("nt", "ne")).alias("name_before")))
+    keyed = changes.withColumn("_pf", F.concat_ws(":", F.col("product_id").cast("string"), F.col("field")))
+    x = previous_value(keyed, "_pf", ORDER, "new_value", "prev").drop("_pf")
+    x = x.join(originals, ["product_id", "field"]).withColumn("old_value", F.coalesce("prev", "orig"))
+    # The name as it stood before each patch: number the product's name changes
+    # in order; a patch sees the one numbered by the count of earlier changes.
+    stamp = ok.select("product_id", "event_id", "event_time",
+                      (named("product_name") & F.col("product.product_name").isNotNull()).cast("long")
+                      .alias("_is_name"), F.col("product.product_name").alias("_name"))
+    counted = running_sums(stamp, "product_id", ORDER, {"_seen": "_is_name"}, exclusive=True)
+    names = counted.where(F.col("_is_name") == 1).select(
+        "product_id", (F.col("_seen") + 1).alias("_seen"), F.col("_name").alias("name_before"))
+    name_before = counted.join(names, ["product_id", "_seen"], "left").select(
+        "product_id", "event_id", "name_before")
     x = x.join(name_before, ["product_id", "event_id"], "left").join(
         base.select("product_id", F.col("product_name").alias("orig_name")), "product_id")
     old_name = F.coalesce("name_before", "orig_name")

@@ -81,3 +81,23 @@ def test_check_stock_matches_model(tables):
                 break
         want[tid] = res
     assert got == want
+
+
+def test_feed_users_snapshot_carries_login_state_and_retirements(tables):
+    from tillwise.operators import users as user_jobs
+    snap = {r.user_id: r for r in feed.users_after_feed(tables).collect()}
+    retired = {r.user_id: r.outcome for r in user_jobs.retire_users(tables).collect()}
+    for uid, outcome in retired.items():
+        if outcome == "deleted":
+            assert uid not in snap
+        elif outcome == "deactivated":
+            assert snap[uid].status == "Inactive"
+    last = {}
+    for r in user_jobs.login_lockouts(tables).join(
+            tables.change_events.select("event_id", "event_time").dropDuplicates(["event_id"]), "event_id").collect():
+        if r.user_id is not None and (r.user_id not in last or (r.event_time, r.event_id) > last[r.user_id][0]):
+            last[r.user_id] = ((r.event_time, r.event_id), r)
+    for uid, (_, r) in last.items():
+        if uid in snap:
+            assert (snap[uid].failed_login_attempts, snap[uid].lockout_until, snap[uid].last_login) == (
+                r.failed_login_attempts, r.lockout_until, r.last_login)

@@ -19,15 +19,24 @@ from tillwise.operators.ordered import DEFAULT_MAX_ROWS, previous_value, running
 from tillwise.sources.schemas import PRODUCTS
 from tillwise.sources.tables import Tables
 
-ORDER = ["event_time", "event_id"]
+# Requests carry their place in the feed as (_ord_t, _ord_id): event_time and
+# event_id in batch runs, received_at and event_id for a streamed feed.
+ORDER = ["_ord_t", "_ord_id"]
 SALE_STATUSES = ("Completed", "Cancelled", "Refunded")
 PRODUCT_FIELDS = [f.name for f in PRODUCTS.fields if f.name not in ("product_id", "date_added", "last_updated")]
 
 
+def with_feed_order(tables: Tables, ev: DataFrame) -> DataFrame:
+    """Add the request's place in the feed as columns _ord_t and _ord_id."""
+    t_col, id_col = tables.feed_order
+    return ev.withColumn("_ord_t", F.col(t_col)).withColumn("_ord_id", F.col(id_col))
+
+
 def requests(tables: Tables, *kinds: str, events: DataFrame | None = None) -> DataFrame:
-    """Feed rows of the given kinds, one per event_id (copies are identical)."""
+    """Feed rows of the given kinds, one per event_id (copies are identical),
+    with their place in the feed."""
     ev = events if events is not None else tables.change_events
-    return ev.where(F.col("kind").isin(*kinds)).dropDuplicates(["event_id"])
+    return with_feed_order(tables, ev.where(F.col("kind").isin(*kinds)).dropDuplicates(["event_id"]))
 
 
 def order_key() -> Column:
@@ -168,7 +177,7 @@ def product_change_audit(tables: Tables, events: DataFrame | None = None) -> Dat
     ok = product_patches(tables, events).where(F.col("reason").isNull())
     as_text = {"selling_price": lambda c: money_text(c), "cost_price": lambda c: money_text(c),
                "quantity": lambda c: c.cast("string"), "product_name": lambda c: c}
-    changes = ok.select("event_id", "event_time", "actor_id", "product_id", F.explode(F.array(*[
+    changes = ok.select("event_id", "event_time", *ORDER, "actor_id", "product_id", F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.lit(code).alias("change"),
                  as_text[f](F.col(f"product.{f}")).alias("new_value"), named(f).alias("is_named"))
         for f, code in _AUDITED])).alias("c")).select("*", "c.*").drop("c")
@@ -183,7 +192,7 @@ def product_change_audit(tables: Tables, events: DataFrame | None = None) -> Dat
     x = x.join(originals, ["product_id", "field"]).withColumn("old_value", F.coalesce("prev", "orig"))
     # The name as it stood before each patch: number the product's name changes
     # in order; a patch sees the one numbered by the count of earlier changes.
-    stamp = ok.select("product_id", "event_id", "event_time",
+    stamp = ok.select("product_id", "event_id", "event_time", *ORDER,
                       (named("product_name") & F.col("product.product_name").isNotNull()).cast("long")
                       .alias("_is_name"), F.col("product.product_name").alias("_name"))
     counted = running_sums(stamp, "product_id", ORDER, {"_seen": "_is_name"}, exclusive=True)
@@ -226,7 +235,7 @@ def price_change_alerts(tables: Tables, audit: DataFrame | None = None, events:
 def delete_products(tables: Tables, events: DataFrame | None = None) -> DataFrame:
     """Outcome per requested product: not_found, blocked by a sale line, or deleted."""
     req = requests(tables, "product_delete", events=events).groupBy("product_id").agg(
-        F.min_by("event_id", order_key()).alias("event_id"), F.min("event_time").alias("event_time"),
+        F.min_by("event_id", order_key()).alias("event_id"), F.min_by("event_time", order_key()).alias("event_time"),
         F.min_by("actor_id", order_key()).alias("actor_id"))
     known = tables.products.select("product_id", F.lit(True).alias("_known"))
     used = tables.pos_transaction_items.select("product_id").distinct().withColumn("_used", F.lit(True))

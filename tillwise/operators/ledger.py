@@ -148,12 +148,14 @@ def stock_requests(tables: Tables, events: DataFrame | None = None) -> DataFrame
     req = (ev.where(F.col("kind") == "stock_adjustment")
            .select("event_id", "event_time", "received_at", "actor_id", "product_id", "quantity", "change_type")
            .dropDuplicates(["event_id"]))
+    t_col, id_col = tables.feed_order
+    req = req.withColumn("_ord_t", F.col(t_col)).withColumn("_ord_id", F.col(id_col))
     known = tables.products.select("product_id", F.lit(True).alias("_known"))
     users = tables.users.select(F.col("user_id").alias("actor_id"), F.lit(True).alias("_actor"))
     r = req.join(known, "product_id", "left").join(users, "actor_id", "left")
     reason = (F.when(F.col("product_id").isNull() | F.col("_known").isNull(), F.lit("unknown_product"))
               .when(F.col("quantity").isNull() | (F.col("quantity") < 0), F.lit("invalid_quantity")))
-    return r.select("event_id", "event_time", "received_at", "product_id", "quantity",
+    return r.select("event_id", "event_time", "received_at", "_ord_t", "_ord_id", "product_id", "quantity",
                     F.when(F.col("_actor"), F.col("actor_id")).alias("user_id"),
                     F.coalesce(F.col("change_type"), F.lit("Adjustment")).alias("change_type"),
                     reason.alias("reason"))
@@ -165,7 +167,7 @@ def apply_stock_adjustments(tables: Tables, events: DataFrame | None = None,
     starting from products.quantity. Rejected requests change nothing."""
     req = stock_requests(tables, events)
     ok = req.where(F.col("reason").isNull())
-    prev = previous_value(ok, "product_id", ["event_time", "event_id"], "quantity", "_prev", max_rows=max_rows)
+    prev = previous_value(ok, "product_id", ["_ord_t", "_ord_id"], "quantity", "_prev", max_rows=max_rows)
     prev = prev.join(tables.products.select("product_id", F.col("quantity").alias("_stock")), "product_id")
     applied = prev.select(
         "event_id", "product_id", F.lit("applied").alias("outcome"), F.lit(None).cast("string").alias("reason"),

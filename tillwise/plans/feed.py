@@ -60,7 +60,7 @@ def process_change_feed(tables: Tables, events: DataFrame | None = None, lock: t
                            .alias("outcome"), "reason"))
     st = changes.status_requests(tables, events)
     parts.append(_outcome(st, "sale_status", F.col("reason").isNull(), F.col("reason")))
-    lo = users.login_lockouts(tables, lock[0], lock[1], events=events)
+    lo = users.login_lockouts(tables, lock[0], lock[1], events=events, order=tables.feed_order)
     parts.append(_outcome(lo, "login", F.col("outcome") == "success", F.col("outcome")))
     uc = users.ingest_users(tables, events)
     parts.append(_outcome(uc, "user_create", F.col("outcome") == "created", F.col("reason")))
@@ -123,7 +123,7 @@ def audit_events(tables: Tables, events: DataFrame | None = None, lockouts: Data
                           .otherwise(F.lit("DEACTIVATE_USER")).alias("action"),
                           F.lit("users").alias("table_name"), F.col("user_id").alias("record_id"),
                           F.col("event_time").alias("timestamp")))
-    lo = lockouts if lockouts is not None else users.login_lockouts(tables, events=events)
+    lo = lockouts if lockouts is not None else users.login_lockouts(tables, events=events, order=tables.feed_order)
     times = requests(tables, "login", events=events).select("event_id", "event_time")
     rows.append(lo.where(F.col("outcome") == "success").join(times, "event_id").select(
         F.col("event_id").alias("source_event_id"), "user_id", F.lit("LOGIN").alias("action"),
@@ -201,7 +201,7 @@ def repair_stale_reports(tables: Tables, events: DataFrame | None = None) -> Dat
 
 def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every output of one feed run: outcomes, new snapshots and appended rows."""
-    lockouts = users.login_lockouts(tables, events=events)
+    lockouts = users.login_lockouts(tables, events=events, order=tables.feed_order)
     adj = ledger.apply_stock_adjustments(tables, events)
     applied_adj = adj.where(F.col("outcome") == "applied")
     stock_rows = applied_adj.select(
@@ -233,8 +233,7 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
         "product_categories": changes.apply_category_changes(tables, events).join(
             changes.delete_categories(tables, events).where(F.col("outcome") == "deleted").select("category_id"),
             "category_id", "left_anti"),
-        "users": users.apply_user_patches(tables, events).unionByName(
-            users.created_users(users.ingest_users(tables, events))),
+        "users": users_after_feed(tables, events, lockouts),
         "pos_transactions": changes.sales_after_status_changes(tables, events),
         "system_settings": changes.upsert_settings(tables, events),
         "stock_logs_append": cast_to(stock_rows, [(c, t) for c, t in zip(
@@ -247,6 +246,30 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
     }
 
 
+def users_after_feed(tables: Tables, events: DataFrame | None = None,
+                     lockouts: DataFrame | None = None) -> DataFrame:
+    """The users table after a feed run: patches applied, login state (failed
+    attempts, lock, last login) after each user's last attempt, retired users
+    deleted or made Inactive, and created users added."""
+    lo = lockouts if lockouts is not None else users.login_lockouts(tables, events=events, order=tables.feed_order)
+    place = requests(tables, "login", events=events).select("event_id", "_ord_t", "_ord_id")
+    state = (lo.where(F.col("user_id").isNotNull()).join(place, "event_id")
+             .groupBy("user_id").agg(F.max_by(F.struct("failed_login_attempts", "lockout_until", "last_login"),
+                                              F.struct("_ord_t", "_ord_id")).alias("s")))
+    patched = users.apply_user_patches(tables, events)
+    cols = patched.columns
+    retired = users.retire_users(tables, events).select("user_id", F.col("outcome").alias("_retired"))
+    x = patched.join(state, "user_id", "left").join(retired, "user_id", "left")
+    x = x.where(~F.coalesce(F.col("_retired") == "deleted", F.lit(False)))
+    out = x.select(*[
+        (F.when(F.col("_retired") == "deactivated", F.lit("Inactive")).otherwise(F.col("status")).alias(c)
+         if c == "status" else
+         F.when(F.col("s").isNotNull(), F.col(f"s.{c}")).otherwise(F.col(c)).alias(c)
+         if c in ("failed_login_attempts", "lockout_until", "last_login") else F.col(c))
+        for c in cols])
+    return out.unionByName(users.created_users(users.ingest_users(tables, events)))
+
+
 def write_feed_outputs(tables: Tables, out_dir: str, batch_id: str, events: DataFrame | None = None) -> bool:
     """Write one feed run under ``out_dir/batch={batch_id}``; a rerun of a
     published batch writes nothing. Returns True when this call published it."""

@@ -31,10 +31,14 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None,
+                 feed_order: tuple[str, str] = ("event_time", "event_id")):
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # The order in which requests of the feed are applied: by event time in
+        # batch runs, by arrival (received_at) when the feed is streamed.
+        self.feed_order = tuple(feed_order)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_TABLES:
@@ -51,7 +55,11 @@ class Tables:
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = df
-        return Tables(self.spark, self.folder, frames)
+        return Tables(self.spark, self.folder, frames, self.feed_order)
+
+    def with_feed_order(self, columns: tuple[str, str]) -> "Tables":
+        """The same tables, applying feed requests in the order of ``columns``."""
+        return Tables(self.spark, self.folder, dict(self._frames), columns)
 
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:

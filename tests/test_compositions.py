@@ -42,3 +42,17 @@ def test_sales_report_totals_equal_kpis(tables):
     assert row.summary.total_sales == kpis.total_revenue
     assert row.summary.total_transactions == kpis.total_transactions
     assert sum(d.transaction_count for d in row.daily_sales) == kpis.total_transactions
+
+
+def test_backfill_figures_equal_the_report_jobs(tables):
+    from tillwise.operators import reports
+    made = reports.backfill_reports(tables, "2025-10-25", "2025-11-05", "2025-12-08 00:00:00")
+    got = {(r.report_type, r.period_start): (r.total_transactions, r.total_sales) for r in made.collect()}
+    want = {}
+    for r in reports.daily_reports(tables, "2025-10-25", "2025-11-05").collect():
+        want[("Daily", r.period_start)] = (r.total_transactions, r.total_sales)
+    for r in reports.weekly_reports(tables, "2025-10-25", "2025-11-05").collect():
+        want[("Weekly", r.period_start)] = (r.total_transactions, r.total_sales)
+    for r in reports.monthly_reports(tables, "2025-09", "2025-10").collect():
+        want[("Monthly", r.period_start)] = (r.total_transactions, r.total_sales)
+    assert got == want

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import shop
 from tillwise.operators import changes, inventory, posting, reports, sales, users

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import cast_to, ceil_div, with_scalars
+from tillwise.functions.columns import ceil_div, with_scalars
 from tillwise.functions.dates import exact_times, whole_days
 from tillwise.functions.money import money_text
 from tillwise.functions.text import matches_any

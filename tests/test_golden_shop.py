@@ -170,3 +170,31 @@ def test_report_upsert_is_idempotent(spark, t):
     assert {r.action for r in twice.collect()} == {"updated"}
     assert sorted(map(tuple, twice.drop("action").collect())) == sorted(map(tuple, once.collect()))
     assert once.select("report_id").distinct().count() == 7
+
+
+# Reference-compatible modes reproduce the original service's figures.
+
+def test_compat_payment_mix(t):
+    got = sorted((r.payment_method, r.usage_count) for r in sales.payment_method_mix(t, START, END, compat=True).collect())
+    assert got == [("Cash", 2), ("GCash", 1), ("GCash", 1), ("Other", 1)]
+
+
+def test_compat_summary(t):
+    s = sales.sales_summary(t, START, END, compat=True).collect()[0]
+    assert (s.total_transactions, s.total_sales, s.total_items_sold) == (7, D("17200.00"), 10)
+
+
+def test_compat_reports(t):
+    d = {r.period_start: r for r in reports.daily_reports(t, START, END, compat=True).collect()}
+    assert (d[dt.date(2024, 12, 31)].total_sales, d[dt.date(2024, 12, 31)].margin_percent) == (D("6300.00"), 23.17)
+    w = reports.weekly_reports(t, "2025-01-05", "2025-01-05", compat=True).collect()[0]
+    assert w.total_sales == D("16900.00")
+    m = {r.period_start: r for r in reports.monthly_reports(t, "2024-12", "2024-12", compat=True).collect()}
+    assert (m[dt.date(2024, 12, 1)].total_sales, m[dt.date(2024, 12, 1)].net_margin_percent) == (
+        D("16300.00"), 33.5)
+
+
+def test_compat_posting_checks_lines_alone(spark, t):
+    docs = spark.createDataFrame([_doc(7, 0, [(1, 1), (3, 6), (3, 6)])], schemas.SALE_DOCUMENTS)
+    r = posting.post_sale_documents(t, docs, compat=True).collect()[0]
+    assert (r.outcome, r.reason) == ("posted", None)

@@ -67,10 +67,17 @@ def sales_trend(tables: Tables, start_date=None, end_date=None, period: str = "d
     return out.orderBy("date_label")
 
 
-def payment_method_mix(tables: Tables, start_date=None, end_date=None) -> DataFrame:
-    """Number of completed sales per payment label (Mobile as GCash, blank as Other)."""
+def payment_method_mix(tables: Tables, start_date=None, end_date=None, compat: bool = False) -> DataFrame:
+    """Number of completed sales per payment label (Mobile as GCash, blank as Other).
+
+    ``compat=True`` groups by the stored value and labels each group, as the
+    original service did, so GCash and Other can each appear twice."""
     sales = completed_sales(tables, start_date, end_date)
-    out = sales.groupBy(payment_label().alias("payment_method")).agg(F.count(F.lit(1)).alias("usage_count"))
+    if compat:
+        out = (sales.groupBy("payment_method").agg(F.count(F.lit(1)).alias("usage_count"))
+               .select(payment_label().alias("payment_method"), "usage_count"))
+    else:
+        out = sales.groupBy(payment_label().alias("payment_method")).agg(F.count(F.lit(1)).alias("usage_count"))
     return out.orderBy(F.desc("usage_count"), "payment_method")
 
 
@@ -156,19 +163,24 @@ def _sale_rollup(tables: Tables, start_date, end_date) -> DataFrame:
             .agg(F.count("item_id").alias("n_lines"), F.sum("quantity").alias("units")))
 
 
-def daily_sales(tables: Tables, start_date=None, end_date=None) -> DataFrame:
-    """Per date with completed sales: sales (once each), revenue and units."""
+def daily_sales(tables: Tables, start_date=None, end_date=None, compat: bool = False) -> DataFrame:
+    """Per date with completed sales: sales (once each), revenue and units.
+
+    ``compat=True`` reproduces the original service, which joined lines before
+    summing headers: each sale counts, and its total adds, once per line (at
+    least once)."""
     per_sale = _sale_rollup(tables, start_date, end_date)
+    weight = F.greatest(F.col("n_lines"), F.lit(1)) if compat else F.lit(1)
     out = (per_sale.groupBy("date")
-           .agg(F.count(F.lit(1)).alias("transaction_count"),
-                F.sum("total_amount").cast("decimal(22,2)").alias("total_sales"),
+           .agg(F.sum(weight).cast("long").alias("transaction_count"),
+                F.sum(F.col("total_amount") * weight).cast("decimal(22,2)").alias("total_sales"),
                 F.sum("units").cast("long").alias("total_items_sold")))
     return out.orderBy("date")
 
 
-def sales_summary(tables: Tables, start_date=None, end_date=None) -> DataFrame:
+def sales_summary(tables: Tables, start_date=None, end_date=None, compat: bool = False) -> DataFrame:
     """Totals of :func:`daily_sales`, NULL taken as 0."""
-    daily = daily_sales(tables, start_date, end_date)
+    daily = daily_sales(tables, start_date, end_date, compat)
     return daily.agg(
         F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("long").alias("total_transactions"),
         F.coalesce(F.sum("total_sales"), F.lit(0)).cast("decimal(22,2)").alias("total_sales"),

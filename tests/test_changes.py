@@ -162,3 +162,16 @@ def test_ingest_products_matches_model(tables):
             want[r.event_id] = ("created", None, r.product_id)
     got = {r.event_id: (r.outcome, r.reason, r.product_id) for r in changes.ingest_products(tables).collect()}
     assert got == want
+
+
+def test_validate_categories_agrees_with_category_changes(tables):
+    from tillwise.operators import browse
+    bad = {r.event_id for r in changes.validate_categories(tables).where(~F.col("valid")).collect()}
+    invalid = {r.event_id for r in changes.category_requests(tables).where(F.col("reason") == "invalid").collect()}
+    no_id = {r.event_id for r in changes.category_requests(tables).where(F.col("category_id").isNull()).collect()}
+    assert bad == invalid - (no_id - bad)
+    # Lookup by username ignores case, and returns directory columns only.
+    first = tables.users.orderBy("user_id").limit(1).collect()[0]
+    keys = tables.spark.createDataFrame([(first.username.upper(),)], "username string")
+    got = browse.lookup_users(tables, keys, by="username").collect()
+    assert [r.user_id for r in got] == [first.user_id] and "lockout_until" not in got[0].asDict()

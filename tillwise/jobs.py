@@ -406,3 +406,7 @@ def sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """The sales report of the first half of 2025."""
     return bundles.sales_report(load_tables(spark, folder), "2025-01-01", "2025-06-30")
+
+
+def validate_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.validate_categories(load_tables(spark, folder))

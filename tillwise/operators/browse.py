@@ -318,3 +318,18 @@ SELECT s.barcode, p.product_id IS NOT NULL AS found, p.product_id, p.product_nam
        p.quantity, p.status
 FROM s LEFT JOIN products p ON p.barcode = s.barcode LEFT JOIN product_categories c ON c.category_id = p.category_id
 """
+
+
+def lookup_users(tables: Tables, keys: DataFrame, by: str = "user_id") -> DataFrame:
+    """Users whose ``by`` column (user_id, username or email) equals a value of
+    ``keys``' column of that name; names and emails compare ignoring case.
+    Returns the directory columns, never credentials."""
+    u = tables.users
+    k = keys.select(F.col(by).alias("_k")).distinct()
+    if by in ("username", "email"):
+        u = u.withColumn("_k", F.lower(by))
+        k = k.select(F.lower("_k").alias("_k"))
+    else:
+        u = u.withColumn("_k", F.col(by))
+    return u.join(k, "_k", "left_semi").select(
+        "user_id", "full_name", "username", "email", "role", "status", "created_at", "last_login", "last_updated")

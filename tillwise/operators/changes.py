@@ -445,3 +445,16 @@ f AS (
   FROM e)
 SELECT event_id, kind, len(errors) = 0 AS valid, errors FROM f
 """
+
+
+def validate_categories(tables: Tables, events: DataFrame | None = None) -> DataFrame:
+    """Every broken category rule per create or patch request row (repeats
+    kept): the name must be non-NULL and not empty, on create and when a patch
+    names it."""
+    ev = events if events is not None else tables.change_events
+    ev = ev.where(F.col("kind").isin("category_create", "category_patch"))
+    create = F.col("kind") == "category_create"
+    bad_name = ~F.coalesce(_filled(F.col("category.category_name")), F.lit(False))
+    errors = F.array_compact(F.array(
+        F.when(F.when(create, bad_name).otherwise(named("category_name") & bad_name), F.lit("invalid_name"))))
+    return ev.select("event_id", "kind", (F.size(errors) == 0).alias("valid"), errors.alias("errors"))

@@ -243,17 +243,15 @@ def replay_stock(entries: DataFrame, opening: DataFrame, order: list[str],
     run = running_sums(entries, "product_id", order,
                        {"seg": F.col("set_to").isNotNull().cast("long"), "cum_sold": "sold"}, max_rows=max_rows)
     run = cut_lineage(run)
-    seg_base = run.where(F.col("set_to").isNotNull()).select(
-        "product_id", "seg", F.col("set_to").alias("base"), F.col("cum_sold").alias("base_sold"), *order)
-    seg_prev = previous_value(seg_base.withColumn("_pair", F.struct("base", "base_sold")), "product_id", order,
-                              "_pair", "_prev_pair", max_rows=max_rows)
-    bases = seg_base.select("product_id", "seg", "base", "base_sold")
+    bases = run.where(F.col("set_to").isNotNull()).select(
+        "product_id", "seg", F.col("set_to").alias("base"), F.col("cum_sold").alias("base_sold"))
     x = run.join(bases, ["product_id", "seg"], "left").join(opening, "product_id", "left")
     base = F.coalesce(F.col("base"), F.col("opening"), F.lit(0))
     x = x.withColumn("new_quantity", base - (F.col("cum_sold") - F.coalesce(F.col("base_sold"), F.lit(0))))
-    # Stock just before a count: the previous segment's base less the units sold since.
-    prev_for_counts = seg_prev.select(
-        "product_id", "seg", F.col("_prev_pair.base").alias("pb"), F.col("_prev_pair.base_sold").alias("pbs"))
+    # Stock just before a count: the previous segment's base less the units sold
+    # since. Segments are numbered 1, 2, ... per product, so the previous one is seg - 1.
+    prev_for_counts = bases.select("product_id", (F.col("seg") + 1).alias("seg"), F.col("base").alias("pb"),
+                                   F.col("base_sold").alias("pbs"))
     x = x.join(prev_for_counts, ["product_id", "seg"], "left")
     before_count = (F.coalesce(F.col("pb"), F.col("opening"), F.lit(0))
                     - (F.col("base_sold") - F.coalesce(F.col("pbs"), F.lit(0))))

@@ -14,10 +14,20 @@ def line_profit(quantity="quantity", unit_price="unit_price", cost_price="cost_p
 
 
 def margin_percent(profit, revenue) -> Column:
-    """round(100 * profit / revenue, 2) as a double, 0 unless revenue > 0."""
+    """round(100 * profit / revenue, 2) as a double, 0 unless revenue > 0.
+
+    Computed exactly on whole cents: with P and R the amounts in cents, the
+    margin in hundredths of a percent is 10000 * P / R rounded half away from
+    zero, i.e. (20000 * |P| + R) div (2 * R) with P's sign."""
     p, r = as_col(profit), as_col(revenue)
-    ratio = (p.cast("decimal(38,4)") * 100) / r
-    return F.when(r > 0, F.round(ratio, 2)).otherwise(F.lit(0)).cast("double")
+    pc = (p * 100).cast("decimal(38,0)")
+    rc = (r * 100).cast("decimal(38,0)")
+    num = F.abs(pc) * 20000 + rc
+    den = rc * 2
+    # Exact integer division: num - num % den is a multiple of den.
+    floor_div = ((num - num % den) / den).cast("decimal(38,0)")
+    hundredths = F.when(pc >= 0, floor_div).otherwise(-floor_div)
+    return F.when(r > 0, hundredths.cast("double") / 100.0).otherwise(F.lit(0.0)).cast("double")
 
 
 def payment_label(method="payment_method") -> Column:

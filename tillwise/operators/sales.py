@@ -141,7 +141,7 @@ def product_profitability(tables: Tables, start_date="2000-01-01", end_date=None
     raw_profit = F.col("revenue") - F.col("units") * F.col("cost_price")
     gross_profit = F.coalesce(raw_profit, F.lit(0)).cast("decimal(38,2)")
     margin = (F.when(F.col("revenue") > 0,
-                     (raw_profit.cast("decimal(38,6)") * 100 / F.col("revenue")).cast("double"))
+                     (raw_profit * 100).cast("double") / F.col("revenue").cast("double"))
               .otherwise(F.lit(0.0)))
     out = joined.select(
         "product_id", "product_name", "category_name", "cost_price", "selling_price",
@@ -201,6 +201,13 @@ def top_products_by_quantity(tables: Tables, start_date=None, end_date=None, n:
 
 _RANGE = "status = 'Completed'"
 
+# round(100 * p / r, 2) on whole cents, half away from zero; 0 unless r > 0.
+MARGIN_SQL = ("CASE WHEN {r} > 0 THEN (CASE WHEN {p} >= 0 "
+              "THEN (20000 * CAST({p} * 100 AS HUGEINT) + CAST({r} * 100 AS HUGEINT)) "
+              "// (2 * CAST({r} * 100 AS HUGEINT)) "
+              "ELSE -((20000 * CAST(-({p}) * 100 AS HUGEINT) + CAST({r} * 100 AS HUGEINT)) "
+              "// (2 * CAST({r} * 100 AS HUGEINT))) END) / 100.0 ELSE 0 END::DOUBLE")
+
 COMPLETED_SALES_SQL = f"SELECT * FROM pos_transactions WHERE {_RANGE}"
 
 SALES_KPIS_SQL = f"""
@@ -251,8 +258,7 @@ WITH agg AS (
   GROUP BY p.product_id, p.product_name, c.category_name)
 SELECT (row_number() OVER (ORDER BY total_sold DESC, product_id))::INTEGER AS rank, product_id,
        product_name, category_name, total_sold, total_revenue, total_profit,
-       CASE WHEN total_revenue > 0 THEN round(total_profit * 100 / total_revenue, 2) ELSE 0 END::DOUBLE
-         AS margin_percent
+       {MARGIN_SQL.format(p="total_profit", r="total_revenue")} AS margin_percent
 FROM agg ORDER BY total_sold DESC, product_id LIMIT 10
 """
 

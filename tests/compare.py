@@ -73,6 +73,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tol: float = 0.
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
 
 
-def assert_matches_sql(df, con, sql: str, tol: float = 0.0101):
+def assert_matches_sql(df, con, sql: str, tol: float = 0.0):
     expected = [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
     assert_same_rows(rows_of_spark(df), expected, tol)

@@ -172,7 +172,8 @@ def test_report_upsert_is_idempotent(spark, t):
     assert once.select("report_id").distinct().count() == 7
 
 
-# Reference-compatible modes reproduce the original service's figures.
+# Compatibility modes reproduce the legacy figures: revenue counted once per line,
+# payment methods grouped by stored value, and stock checked line by line.
 
 def test_compat_payment_mix(t):
     got = sorted((r.payment_method, r.usage_count) for r in sales.payment_method_mix(t, START, END, compat=True).collect())

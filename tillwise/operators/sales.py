@@ -166,7 +166,7 @@ def _sale_rollup(tables: Tables, start_date, end_date) -> DataFrame:
 def daily_sales(tables: Tables, start_date=None, end_date=None, compat: bool = False) -> DataFrame:
     """Per date with completed sales: sales (once each), revenue and units.
 
-    ``compat=True`` reproduces the original service, which joined lines before
+    ``compat=True`` reproduces the legacy system, which joined lines before
     summing headers: each sale counts, and its total adds, once per line (at
     least once)."""
     per_sale = _sale_rollup(tables, start_date, end_date)

@@ -71,7 +71,7 @@ def payment_method_mix(tables: Tables, start_date=None, end_date=None, compat: b
     """Number of completed sales per payment label (Mobile as GCash, blank as Other).
 
     ``compat=True`` groups by the stored value and labels each group, as the
-    original service did, so GCash and Other can each appear twice."""
+    legacy system did, so GCash and Other can each appear twice."""
     sales = completed_sales(tables, start_date, end_date)
     if compat:
         out = (sales.groupBy("payment_method").agg(F.count(F.lit(1)).alias("usage_count"))

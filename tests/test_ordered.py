@@ -47,3 +47,12 @@ def test_sliced_previous_equals_lag(spark):
     want = df.select("seq", F.lag("v").over(w).alias("p"))
     got = previous_value(df, "k", ["t", "seq"], "v", "p", max_rows=1_000, slices=64).select("seq", "p")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), tol=0)
+
+
+def test_slice_count_follows_the_heaviest_key(spark):
+    df = _skewed(spark)
+    sliced = with_slices(df, "k", "t", max_rows=1_000)
+    sizes = [r["count"] for r in sliced.where(F.col("k") == 1).groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_000
+    light = with_slices(df, "k", "t", max_rows=20_000)
+    assert light.select(SLICE).distinct().collect() == [(0,)]

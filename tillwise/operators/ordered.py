@@ -9,8 +9,9 @@ the total of the earlier slices of its key. Cuts are on the leading order
 column only, so every row of a slice precedes every row of the next one.
 
 Size bounds used for broadcasts: there are at most ``rows / max_rows`` heavy
-keys, each with at most ``slices - 1`` cuts, so the cut and offset tables hold
-at most ``rows / max_rows * slices`` rows.
+keys, each with fewer than MAX_SLICES cuts, so the cut and offset tables hold
+at most ``rows / max_rows * MAX_SLICES`` rows (and far fewer in practice: the
+slice count follows the heaviest key).
 """
 
 from __future__ import annotations
@@ -19,22 +20,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 2_000_000
-DEFAULT_SLICES = 256
+DEFAULT_SLICES = None
+MAX_SLICES = 20_000
 SLICE = "_slice"
 
 
 def with_slices(df: DataFrame, key: str, lead: str, max_rows: int = DEFAULT_MAX_ROWS,
-                slices: int = DEFAULT_SLICES) -> DataFrame:
+                slices: int | None = None) -> DataFrame:
     """Add column ``_slice``: 0 for keys with at most ``max_rows`` rows; for heavier
-    keys, the number of the key's cut points at or below the row's ``lead`` value."""
+    keys, the number of the key's cut points at or below the row's ``lead`` value.
+
+    The number of cuts follows the heaviest key (about two slices per
+    ``max_rows`` rows of it, at most MAX_SLICES) unless ``slices`` fixes it; one
+    small aggregate finds that count, and when no key is heavy nothing else runs."""
     lead_v = F.col(lead).cast("long") if dict(df.dtypes)[lead] in ("bigint", "int") \
         else F.unix_micros(F.col(lead).cast("timestamp"))
-    heavy = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > max_rows).select(key))
-    probs = [i / slices for i in range(1, slices)]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.agg(F.max("_n")).collect()[0][0]
+    if top is None or top <= max_rows:
+        return df.withColumn(SLICE, F.lit(0))
+    n = slices or min(max(2, 2 * -(-top // max_rows)), MAX_SLICES)
+    heavy = counts.where(F.col("_n") > max_rows).select(key)
+    probs = [i / n for i in range(1, n)]
     cuts = (df.join(F.broadcast(heavy), key)
             .groupBy(key)
-            .agg(F.array_distinct(F.percentile_approx(lead_v, probs, 10 * slices)).alias("_cuts")))
+            .agg(F.array_distinct(F.percentile_approx(lead_v, probs, 10 * n)).alias("_cuts")))
     tagged = df.join(F.broadcast(cuts), key, "left")
     return tagged.withColumn(
         SLICE, F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= lead_v)), F.lit(0))
@@ -43,7 +53,7 @@ def with_slices(df: DataFrame, key: str, lead: str, max_rows: int = DEFAULT_MAX_
 
 def running_sums(df: DataFrame, key: str, order: list[str], sums: dict,
                  exclusive: bool = False, max_rows: int = DEFAULT_MAX_ROWS,
-                 slices: int = DEFAULT_SLICES, sliced: bool = False) -> DataFrame:
+                 slices: int | None = DEFAULT_SLICES, sliced: bool = False) -> DataFrame:
     """Running aggregates per ``key`` in ``order``. Each ``out: value`` of
     ``sums`` gives column ``out``: the sum of ``value`` (NULL as 0) over the
     key's rows up to and including the row, or over earlier rows only when
@@ -88,13 +98,13 @@ def running_sums(df: DataFrame, key: str, order: list[str], sums: dict,
 
 def running_sum(df: DataFrame, key: str, order: list[str], value: str | Column, out: str,
                 exclusive: bool = False, max_rows: int = DEFAULT_MAX_ROWS,
-                slices: int = DEFAULT_SLICES) -> DataFrame:
+                slices: int | None = DEFAULT_SLICES) -> DataFrame:
     """One running sum; see :func:`running_sums`."""
     return running_sums(df, key, order, {out: value}, exclusive, max_rows, slices)
 
 
 def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                   max_rows: int = DEFAULT_MAX_ROWS, slices: int = DEFAULT_SLICES) -> DataFrame:
+                   max_rows: int = DEFAULT_MAX_ROWS, slices: int | None = DEFAULT_SLICES) -> DataFrame:
     """``value`` of the previous row of the same key in ``order`` (NULL for the first)."""
     x = with_slices(df, key, order[0], max_rows, slices)
     w = Window.partitionBy(key, SLICE).orderBy(*order)
@@ -109,7 +119,7 @@ def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: s
 
 
 def has_previous(df: DataFrame, key: str, order: list[str], out: str,
-                 max_rows: int = DEFAULT_MAX_ROWS, slices: int = DEFAULT_SLICES) -> DataFrame:
+                 max_rows: int = DEFAULT_MAX_ROWS, slices: int | None = DEFAULT_SLICES) -> DataFrame:
     """Whether an earlier row of the same key exists (the count of earlier rows > 0)."""
     marked = running_sum(df.withColumn("_one", F.lit(1)), key, order, "_one", "_earlier", exclusive=True,
                          max_rows=max_rows, slices=slices)

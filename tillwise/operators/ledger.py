@@ -332,3 +332,16 @@ SELECT transaction_id, 'SALES' AS type, 'Admin' AS audience, total_amount AS amo
        transaction_date AS created_at
 FROM pos_transactions WHERE total_amount >= 10000.00
 """
+
+ADJUSTMENT_ALERTS_SQL = f"""
+WITH a AS ({APPLY_STOCK_ADJUSTMENTS_SQL}),
+j AS (SELECT a.*, p.product_name, p.reorder_level FROM a JOIN products p ON p.product_id = a.product_id
+      WHERE a.outcome = 'applied')
+SELECT event_id, 'LOW_STOCK' AS type, 'Admin' AS audience, product_id AS related_id, new_quantity,
+       'Low stock: ' || product_name || ' is down to ' || new_quantity AS message, timestamp AS created_at
+FROM j WHERE new_quantity <= reorder_level
+UNION ALL
+SELECT event_id, 'INVENTORY', 'Staff', product_id, new_quantity,
+       'Stock updated: ' || product_name || ' now has ' || new_quantity, timestamp
+FROM j WHERE new_quantity > 0 AND change_type <> 'Sale'
+"""

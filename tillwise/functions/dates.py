@@ -88,3 +88,11 @@ def period_label(ts: str | Column, period: str) -> Column:
     if period == "monthly":
         return F.date_format(col, "yyyy-MM")
     return F.date_format(col, "yyyy-MM-dd")
+
+
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time, independent of
+    the session time zone (no shifts around daylight-saving changes)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            col.cast("timestamp_ntz"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import cast_to
+from tillwise.functions.dates import ntz_micros
 from tillwise.functions.money import money_text
 from tillwise.operators.ordered import DEFAULT_MAX_ROWS, previous_value, running_sums
 from tillwise.sources.schemas import PRODUCTS
@@ -356,7 +357,7 @@ def mark_notifications_read(tables: Tables, events: DataFrame | None = None,
                      F.lit(1).alias("kind_rank"), F.lit(0).alias("is_req"))
     reqs = all_req.select("user_id", F.col("event_id").alias("row_id"), F.col("event_time").alias("t"),
                           F.lit(0).alias("kind_rank"), F.lit(1).alias("is_req"))
-    both = notes.unionByName(reqs).withColumn("neg_t", -F.unix_micros(F.col("t").cast("timestamp")))
+    both = notes.unionByName(reqs).withColumn("neg_t", -ntz_micros("t"))
     # Newest first; at equal times requests come before notifications. Among
     # requests of one time the one with the smallest event_id is seen last.
     both = both.withColumn("neg_id", -F.col("row_id"))

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import ntz_micros
+
 DEFAULT_MAX_ROWS = 2_000_000
 DEFAULT_SLICES = None
 MAX_SLICES = 20_000
@@ -33,8 +35,10 @@ def with_slices(df: DataFrame, key: str, lead: str, max_rows: int = DEFAULT_MAX_
     The number of cuts follows the heaviest key (about two slices per
     ``max_rows`` rows of it, at most MAX_SLICES) unless ``slices`` fixes it; one
     small aggregate finds that count, and when no key is heavy nothing else runs."""
-    lead_v = F.col(lead).cast("long") if dict(df.dtypes)[lead] in ("bigint", "int") \
-        else F.unix_micros(F.col(lead).cast("timestamp"))
+    kind = dict(df.dtypes)[lead]
+    lead_v = (F.col(lead).cast("long") if kind in ("bigint", "int")
+              else ntz_micros(lead) if kind == "timestamp_ntz"
+              else F.unix_micros(F.col(lead)))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     top = counts.agg(F.max("_n")).collect()[0][0]
     if top is None or top <= max_rows:

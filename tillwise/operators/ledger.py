@@ -345,3 +345,18 @@ SELECT event_id, 'INVENTORY', 'Staff', product_id, new_quantity,
        'Stock updated: ' || product_name || ' now has ' || new_quantity, timestamp
 FROM j WHERE new_quantity > 0 AND change_type <> 'Sale'
 """
+
+SALE_ALERT_NOTIFICATIONS_SQL = f"""
+WITH s AS ({SALE_STOCK_ALERTS_SQL}),
+h AS ({HIGH_VALUE_ALERTS_SQL})
+SELECT u.user_id, 'item:' || s.item_id AS alert_key, s.type, s.product_id AS related_id,
+       s.transaction_id AS source_transaction_id, 'Unread' AS status,
+       s.type || ': product ' || s.product_id || ' has ' || s.stock_after || ' left after sale #' || s.transaction_id
+         AS message,
+       s.created_at
+FROM s CROSS JOIN users u
+UNION ALL
+SELECT u.user_id, 'sale:' || h.transaction_id, h.type, h.transaction_id, h.transaction_id, 'Unread', h.message,
+       h.created_at
+FROM h JOIN users u ON u.role = 'Admin'
+"""

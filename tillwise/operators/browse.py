@@ -333,3 +333,14 @@ def lookup_users(tables: Tables, keys: DataFrame, by: str = "user_id") -> DataFr
         u = u.withColumn("_k", F.col(by))
     return u.join(k, "_k", "left_semi").select(
         "user_id", "full_name", "username", "email", "role", "status", "created_at", "last_login", "last_updated")
+
+RECEIPT_DOCUMENTS_SQL = """
+WITH l AS (
+  SELECT i.transaction_id,
+         list(i.quantity || 'x ' || coalesce(p.product_name, 'Unknown product') || ' @'
+              || printf('%.2f', i.unit_price) || ' = ' || printf('%.2f', i.total_price) ORDER BY i.item_id) AS lines
+  FROM pos_transaction_items i LEFT JOIN products p ON p.product_id = i.product_id GROUP BY i.transaction_id)
+SELECT t.transaction_id, t.transaction_date, coalesce(u.full_name, 'N/A') AS cashier,
+       coalesce(l.lines, []) AS lines, t.total_amount AS total
+FROM pos_transactions t LEFT JOIN l ON l.transaction_id = t.transaction_id LEFT JOIN users u ON u.user_id = t.user_id
+"""

@@ -181,7 +181,7 @@ def add_columns(df: DataFrame, text: str, fields: str, compute, max_rows: int =
 
     def run(batches):
         for chunk in chunks(batches, lambda b: b.column(0).field(text), max_rows=max_rows):
-            yield pa.RecordBatch.from_arrays([chunk.rows.column(0), *map(pa.array, compute(chunk))], ["row", *names])
+            yield pa.RecordBatch.from_arrays([chunk.rows.column(0), *(x if isinstance(x, pa.Array) else pa.array(x) for x in compute(chunk))], ["row", *names])
 
     return with_results(packed.mapInArrow(run, schema), df.columns, names)
 

@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
 from tillwise.llm.textarrays import (ALPHANUMERIC, Chunk, add_columns, chunks, documents, keep_table, mix,
-                                     span_hashes, windows)
+                                     span_hashes, whole_row, windows)
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -147,6 +147,12 @@ def link_texts(signed: DataFrame, texts: DataFrame, at_least: float) -> DataFram
             roots, F.col("key") == F.col("node"), "left").select("band", "key", "place", F.coalesce("root", "key").alias("root"))
 
 
+def _text_key(id: str, text: str) -> Column:
+    """One key for equal texts; a null text has its id's."""
+    alone = F.concat(F.lit("null "), F.coalesce(F.col(id).cast("string"), F.lit(""))).cast("binary")
+    return F.when(F.col(text).isNull(), alone).otherwise(F.unhex(F.md5(text)))
+
+
 def duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text", at_least: float = SIMILARITY,
                       bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
     """The class of every row: ``id``, ``key`` (of its text), ``class_id`` and ``class_key``.
@@ -155,9 +161,7 @@ def duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text", at_
     connects. ``class_id`` is the smallest id of the class and ``class_key`` the key of a text that has it.
     A null text is in a class of its own id; texts without any word are only equal or not.
     """
-    rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    keyed = rows.withColumn("key", F.when(F.col("text").isNull(), F.concat(F.lit("null "), F.coalesce(F.col("id").cast("string"), F.lit("")))
-                                          .cast("binary")).otherwise(F.unhex(F.md5("text"))))
+    keyed = df.select(F.col(id).alias("id"), F.col(text).alias("text"), _text_key(id, text).alias("key"))
     signed = keep_table(add_columns(keyed, "text", "bands array<long>", lambda c: band_hashes(c, bands, band_size))
                         .select("id", "key", "bands"), "signatures")
     distinct = signed.where("bands is not null").groupBy("key").agg(F.first("bands").alias("bands"))
@@ -169,6 +173,15 @@ def duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text", at_
                                                F.col("first.key").alias("class_key"))
 
 
+def keep_one_of_each_class(df: DataFrame, id: str = "doc_id", text: str = "text", at_least: float = SIMILARITY) -> DataFrame:
+    """One row of each class, with the smallest id; of repeated rows, one."""
+    classes = duplicate_classes(df, id, text, at_least)
+    firsts = classes.select(F.col("class_id").alias("_id"), F.col("class_key").alias("_key")).distinct()
+    rows = df.select(whole_row(df), F.col(id).alias("_id"), _text_key(id, text).alias("_key"))
+    kept = rows.join(firsts, rows["_id"].eqNullSafe(firsts["_id"]) & (rows["_key"] == firsts["_key"]), "left_semi")
+    return kept.dropDuplicates(["_id", "_key"]).select("row.*")
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among its near and exact copies."""
     return duplicate_classes(documents(spark, folder)).select(

@@ -197,3 +197,16 @@ def code_points(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:])]
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     return points, np.cumsum([0, *map(len, texts)])
+
+
+def cut_spans(text: Column, spans: Column) -> Column:
+    """A text without the spans (``start`` and ``end`` in its UTF-8, in order), each replaced by one space."""
+    raw = text.cast("binary")
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").cast("binary").alias("kept"))
+
+    def further(state: Column, span: Column) -> Column:
+        before = F.substring(raw, state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int"))
+        return F.struct(span["end"].alias("at"), F.concat(state["kept"], before, F.lit(" ").cast("binary")).alias("kept"))
+
+    return F.aggregate(spans, start, further, lambda s: F.trim(F.concat(
+        s["kept"], F.substring(raw, s["at"].cast("int") + 1, F.octet_length(text))).cast("string")))

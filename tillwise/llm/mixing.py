@@ -45,35 +45,46 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     return leveled.withColumn("target", F.least("most", F.coalesce(F.col("level") * F.col("weight"), "most"))).drop("most", "level")
 
 
+def _given(value: Column, then) -> Column:
+    """``then(value)`` with the value computed once."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _log_factorial(n: Column) -> Column:
     large = n * F.log(n) - n + F.log(n * (2 * math.pi)) / 2 + 1 / (12 * n) - 1 / (360 * n * n * n)
     return F.when(n <= 20, F.log(F.factorial(F.least(n, F.lit(20)).cast("int")).cast("double"))).otherwise(large)
 
 
-def _log_choose(n: Column, k: Column) -> Column:
-    return _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
-
-
 def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column) -> Column:
     """How many of ``drawn`` of ``total`` blocks are among the ``marked`` ones: the inverse of the distribution at
     ``uniform``. Values beyond twelve standard deviations, which no 64-bit draw reaches, are left out."""
-    total, marked, drawn = (x.cast("double") for x in (total, marked, drawn))
-    mean = drawn * marked / F.greatest(total, F.lit(1.0))
-    reach = 12 * F.sqrt(mean * (1 - marked / F.greatest(total, F.lit(1.0)))) + 12
-    low = F.greatest(F.lit(0.0), drawn - (total - marked), F.floor(mean - reach).cast("double"))
-    high = F.least(drawn, marked, F.ceil(mean + reach).cast("double"))
-    chance = F.exp(_log_choose(marked, low) + _log_choose(total - marked, drawn - low) - _log_choose(total, drawn))
-    start = F.struct(low.alias("value"), chance.alias("chance"), chance.alias("sum"))
-
-    def further(state: Column, x: Column) -> Column:
-        ratio = (marked - x) * (drawn - x) / ((x + 1) * (total - marked - drawn + x + 1))
-        chance = state["chance"] * ratio
-        return F.when(state["sum"] >= uniform, state).otherwise(
-            F.struct((x + 1).alias("value"), chance.alias("chance"), (state["sum"] + chance).alias("sum")))
-
-    steps = F.when(high > low, F.transform(F.sequence(low.cast("long"), F.greatest(high - 1, low).cast("long")), lambda x: x.cast("double")))
-    found = F.aggregate(F.coalesce(steps, F.array().cast("array<double>")), start, further)
-    return found["value"].cast("long")
+    def limits(urn: Column) -> Column:
+        mean = urn["drawn"] * urn["marked"] / F.greatest(urn["marked"] + urn["rest"], F.lit(1.0))
+        reach = 12 * F.sqrt(mean) + 12
+        return F.struct(urn["marked"].alias("marked"), urn["rest"].alias("rest"), urn["drawn"].alias("drawn"), urn["uniform"].alias("uniform"),
+                        F.greatest(F.lit(0.0), urn["drawn"] - urn["rest"], F.floor(mean - reach).cast("double")).alias("low"),
+                        F.least(urn["drawn"], urn["marked"], F.ceil(mean + reach).cast("double")).alias("high"))
+
+    def chance_of_low(urn: Column) -> Column:
+        over = (urn["marked"], urn["rest"], urn["drawn"], urn["marked"] + urn["rest"] - urn["drawn"])
+        under = (urn["low"], urn["marked"] - urn["low"], urn["drawn"] - urn["low"], urn["rest"] - urn["drawn"] + urn["low"],
+                 urn["marked"] + urn["rest"])
+        logs = F.transform(F.array(*over, *under), lambda n, i: F.when(i < len(over), 1).otherwise(-1) * _log_factorial(n))
+        return F.exp(F.aggregate(logs, F.lit(0.0), lambda a, b: a + b))
+
+    def invert(urn: Column) -> Column:
+        def further(state: Column, x: Column) -> Column:
+            ratio = (urn["marked"] - x) * (urn["drawn"] - x) / ((x + 1) * (urn["rest"] - urn["drawn"] + x + 1))
+            return F.when(state["sum"] >= urn["uniform"], state).otherwise(_given(state["chance"] * ratio, lambda chance: F.struct(
+                (x + 1).alias("value"), chance.alias("chance"), (state["sum"] + chance).alias("sum"))))
+
+        steps = F.slice(F.sequence(urn["low"].cast("long"), urn["high"].cast("long")), 1, (urn["high"] - urn["low"]).cast("int"))
+        start = _given(chance_of_low(urn), lambda chance: F.struct(urn["low"].alias("value"), chance.alias("chance"), chance.alias("sum")))
+        return F.aggregate(F.transform(steps, lambda x: x.cast("double")), start, further)["value"].cast("long")
+
+    urn = F.struct(marked.cast("double").alias("marked"), (total - marked).cast("double").alias("rest"),
+                   drawn.cast("double").alias("drawn"), uniform.alias("uniform"))
+    return _given(_given(urn, limits), invert)
 
 
 def _uniform(*of) -> Column:
@@ -94,16 +105,16 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         def draw(state: Column, blocks: Column) -> Column:
             taken = hypergeometric(state["total"], blocks, state["drawn"],
                                    _uniform(F.lit(seed), F.col("first"), F.col("shards"), F.size(state["left"])))
-            return F.transform(F.array(taken), lambda n: F.struct(
-                (state["total"] - blocks).alias("total"), (state["drawn"] - n).alias("drawn"), F.array_append(state["left"], n).alias("left")))[0]
+            return _given(taken, lambda n: F.struct((state["total"] - blocks).alias("total"), (state["drawn"] - n).alias("drawn"),
+                                                    F.array_append(state["left"], n).alias("left")))
 
         left = F.aggregate("blocks", start, draw)["left"]
-        halves = nodes.withColumn("half", half).withColumn("left", F.when(F.col("half") > 0, left))
+        halves = nodes.select("*", half.alias("half"), F.when(half > 0, left).alias("left"))
         sides = F.when(F.col("half") == 0, F.array(F.struct("first", "shards", "blocks"))).otherwise(F.array(
             F.struct("first", F.col("half").alias("shards"), F.col("left").alias("blocks")),
             F.struct((F.col("first") + F.col("half")).alias("first"), (F.col("shards") - F.col("half")).alias("shards"),
                      F.zip_with("blocks", "left", lambda a, b: a - b).alias("blocks"))))
-        nodes = halves.select(F.explode(sides).alias("node")).select("node.*")
+        nodes = keep_table(halves.select(F.explode(sides).alias("node")).select("node.*"), "shards")  # keeps plans small
     leaves = nodes.select(F.col("first").alias("shard"), F.posexplode("blocks").alias("number", "blocks"))
     end = F.sum("blocks").over(Window.partitionBy("number").orderBy("shard"))
     return leaves.withColumn("end", end).where("blocks > 0").select(

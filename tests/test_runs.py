@@ -76,7 +76,7 @@ def test_check_stock_matches_model(tables):
                 res = (False, i, "unknown_product")
                 break
             need[line.product_id] = need.get(line.product_id, 0) + max(line.quantity or 0, 0)
-            if need[line.product_id] > stock[line.product_id]:
+            if (line.quantity or 0) > 0 and need[line.product_id] > stock[line.product_id]:
                 res = (False, i, "insufficient_stock")
                 break
         want[tid] = res

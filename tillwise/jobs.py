@@ -137,9 +137,8 @@ def backfill_reports(spark: SparkSession, folder: str) -> DataFrame:
 # Browsing and lookups -----------------------------------------------------------
 
 def search_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Second page of active products matching 'pro', dearest first."""
-    return browse.search_products(load_tables(spark, folder), search="pro", status="Active",
-                                  sort="price_desc", page=2, limit=10)
+    """First page of the whole catalogue by name."""
+    return browse.search_products(load_tables(spark, folder))
 
 
 def product_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,16 +146,32 @@ def product_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return browse.product_lookup(t, browse.scanned_barcodes(t))
 
 
+def user_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user id, username and email of the request feed, resolved to users."""
+    t = load_tables(spark, folder)
+    return browse.user_lookup(t, browse.named_users(t))
+
+
+def clear_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Notifications that go when users who mark all as read clear them instead."""
+    t = load_tables(spark, folder)
+    requests = t.change_events.where("kind = 'notification_read_all'").selectExpr("user_id", "event_time AS cleared_at")
+    removed = browse.cleared_notifications(t, requests)
+    kept = t.notifications.join(removed.select("notification_id"), "notification_id", "left_anti")
+    kept.write.parquet(scratch_path(spark, "notifications"))
+    return removed
+
+
 def stock_log_details(spark: SparkSession, folder: str) -> DataFrame:
-    return browse.stock_log_details(load_tables(spark, folder), start_time="2025-01-01")
+    return browse.stock_log_details(load_tables(spark, folder))
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
-    return browse.audit_trail(load_tables(spark, folder), table_name="products")
+    return browse.audit_trail(load_tables(spark, folder))
 
 
 def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
-    return browse.transaction_history(load_tables(spark, folder), status="Completed", page=3, limit=10)
+    return browse.transaction_history(load_tables(spark, folder))
 
 
 def transaction_details(spark: SparkSession, folder: str) -> DataFrame:

@@ -265,26 +265,23 @@ FROM s WHERE total_amount <> lines_total OR bad_lines > 0
 """
 
 TRANSACTION_HISTORY_SQL = """
-WITH m AS (SELECT t.*, u.full_name AS cashier_name FROM pos_transactions t LEFT JOIN users u ON u.user_id = t.user_id
-           WHERE t.status = 'Completed'),
+WITH m AS (SELECT t.*, u.full_name AS cashier_name FROM pos_transactions t LEFT JOIN users u ON u.user_id = t.user_id),
 r AS (SELECT *, row_number() OVER (ORDER BY transaction_date DESC, transaction_id DESC) AS position,
              count(*) OVER () AS total FROM m)
 SELECT position::BIGINT, transaction_id, transaction_date, user_id, cashier_name, payment_method, total_amount, status,
        total::BIGINT, ceil(total / 10.0)::BIGINT AS total_pages
-FROM r WHERE position > 20 AND position <= 30
+FROM r WHERE position <= 10
 """
 
 STOCK_LOG_DETAILS_SQL = """
 SELECT s.log_id, s.product_id, p.product_name, s.user_id, u.full_name AS user_name, s.change_type, s.quantity_change,
        s.previous_quantity, s.new_quantity, s.timestamp
 FROM stock_logs s LEFT JOIN products p ON p.product_id = s.product_id LEFT JOIN users u ON u.user_id = s.user_id
-WHERE s.timestamp >= TIMESTAMP '2025-01-01 00:00:00'
 """
 
 AUDIT_TRAIL_SQL = """
 SELECT a.audit_id, a.user_id, u.full_name AS user_name, a.action, a.table_name, a.record_id, a.timestamp
 FROM audit_log a LEFT JOIN users u ON u.user_id = a.user_id
-WHERE a.table_name = 'products'
 """
 
 TRANSACTION_DETAILS_SQL = """
@@ -302,13 +299,12 @@ FROM pos_transactions t LEFT JOIN l ON l.transaction_id = t.transaction_id LEFT
 SEARCH_PRODUCTS_SQL = """
 WITH m AS (
   SELECT p.*, c.category_name FROM products p LEFT JOIN product_categories c ON c.category_id = p.category_id
-  WHERE p.status = 'Active'
-    AND (p.product_name ILIKE '%pro%' OR p.barcode ILIKE '%pro%' OR c.category_name ILIKE '%pro%')),
-r AS (SELECT *, row_number() OVER (ORDER BY selling_price DESC, product_id) AS position, count(*) OVER () AS total
+),
+r AS (SELECT *, row_number() OVER (ORDER BY lower(product_name), product_id) AS position, count(*) OVER () AS total
       FROM m)
 SELECT position::BIGINT, product_id, product_name, barcode, category_name, selling_price, quantity, status,
        total::BIGINT AS total_matches, ceil(total / 10.0)::BIGINT AS total_pages
-FROM r WHERE position > 10 AND position <= 20
+FROM r WHERE position <= 10
 """
 
 PRODUCT_LOOKUP_SQL = """
@@ -334,6 +330,52 @@ def lookup_users(tables: Tables, keys: DataFrame, by: str = "user_id") -> DataFr
     return u.join(k, "_k", "left_semi").select(
         "user_id", "full_name", "username", "email", "role", "status", "created_at", "last_login", "last_updated")
 
+
+def named_users(tables: Tables) -> DataFrame:
+    """The distinct ways in which requests name users: ``field`` (user_id, username or email) and ``value``."""
+    named = F.array(*[F.struct(F.lit(field).alias("field"), F.col(column).cast("string").alias("value")) for field, column in (
+        ("user_id", "user_id"), ("user_id", "actor_id"), ("username", "username"), ("email", "user.email"))])
+    return tables.change_events.select(F.explode(named).alias("n")).select("n.*").where("value is not null").distinct()
+
+
+def user_lookup(tables: Tables, keys: DataFrame) -> DataFrame:
+    """Users that match each ``field`` and ``value``; names and emails match in any letter case. A pair that matches
+    nobody keeps one row with ``found`` false. Credentials are never read."""
+    u = tables.users.select("user_id", "full_name", "username", "email", "role", "status")
+    named = F.array(F.struct(F.lit("user_id").alias("field"), F.col("user_id").cast("string").alias("match")),
+                    *[F.struct(F.lit(c).alias("field"), F.lower(c).alias("match")) for c in ("username", "email")])
+    known = u.select("*", F.explode(named).alias("n")).select("*", "n.field", "n.match").drop("n")
+    hit = keys.withColumn("match", F.lower("value")).join(known, ["field", "match"], "left")
+    return hit.select("field", "value", F.col("user_id").isNotNull().alias("found"), *u.columns)
+
+
+USER_LOOKUP_SQL = """
+WITH k AS (SELECT 'user_id' AS field, user_id::VARCHAR AS value FROM change_events
+           UNION SELECT 'user_id', actor_id::VARCHAR FROM change_events
+           UNION SELECT 'username', username FROM change_events UNION SELECT 'email', "user".email FROM change_events)
+SELECT k.field, k.value, u.user_id IS NOT NULL AS found, u.user_id, u.full_name, u.username, u.email, u.role, u.status
+FROM k LEFT JOIN users u ON CASE k.field WHEN 'user_id' THEN u.user_id::VARCHAR = k.value
+  WHEN 'username' THEN lower(u.username) = lower(k.value) ELSE lower(u.email) = lower(k.value) END
+WHERE k.value IS NOT NULL
+"""
+
+
+def cleared_notifications(tables: Tables, requests: DataFrame) -> DataFrame:
+    """The notifications that requests (``user_id``, ``cleared_at``) remove: all that the user had by then, with the
+    time of the first request that took them."""
+    n = tables.notifications.select("notification_id", "user_id", "status", "created_at")
+    times = requests.where("user_id is not null").groupBy("user_id").agg(F.array_sort(F.collect_set("cleared_at")).alias("times"))
+    after = F.filter("times", lambda t: t >= F.col("created_at"))
+    return n.join(times, "user_id").select("notification_id", "user_id", "status", F.get(after, F.lit(0)).alias("cleared_at")
+                                           ).where("cleared_at is not null")
+
+
+CLEARED_NOTIFICATIONS_SQL = """
+SELECT n.notification_id, n.user_id, n.status, min(e.event_time) AS cleared_at
+FROM notifications n JOIN change_events e ON e.kind = 'notification_read_all' AND e.user_id = n.user_id AND e.event_time >= n.created_at
+GROUP BY ALL
+"""
+
 RECEIPT_DOCUMENTS_SQL = """
 WITH l AS (
   SELECT i.transaction_id,

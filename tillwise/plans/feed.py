@@ -32,8 +32,9 @@ def _outcome(df: DataFrame, kind: str, applied: F.Column, reason: F.Column) -> D
 def _per_request_deletes(req: DataFrame, first: DataFrame, key: str) -> DataFrame:
     """Outcome of every delete request: the first request per id carries the
     id's outcome; later ones find a deleted id gone (not_found) and others as before."""
-    x = req.join(first.select(key, F.col("event_id").alias("_first"), F.col("outcome").alias("_o")), key, "left")
-    outcome = F.when(F.col("event_id") == F.col("_first"), F.col("_o")).otherwise(
+    first = first.select(F.col(key).alias("_key"), F.col("event_id").alias("_first"), F.col("outcome").alias("_o"))
+    x = req.join(first, F.col(key).eqNullSafe(F.col("_key")), "left").fillna({"_o": "not_found"})  # a null id names nothing
+    outcome = F.when(F.col("event_id").eqNullSafe(F.col("_first")), F.col("_o")).otherwise(
         F.when(F.col("_o") == "deleted", F.lit("not_found")).otherwise(F.col("_o")))
     return x.withColumn("_res", outcome)
 

@@ -42,10 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that later plans
-    start from it and a lost executor does not recompute its history. Without
-    a configured folder the lineage is kept as it is."""
+    start from it and a lost executor does not recompute its history."""
     if checkpoint_root(df.sparkSession) is None:
-        return df
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return df.checkpoint()
 
 

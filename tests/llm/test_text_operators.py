@@ -141,6 +141,17 @@ def test_fingerprints_follow_edits(docs, nothing):
     assert fingerprints.compare_with_edits(nothing).count() == 0
 
 
+@pytest.mark.parametrize("ids", [[5, 3, None, 1, 9, None, 7, 2], [1, 1, 1, 2, 3, 3, 8], [None, None], [4]])
+def test_blocks_hold_neighbours_and_the_row_after_them(spark, ids):
+    order = sorted(ids, key=lambda i: (i is None, i))
+    found = defaultdict(lambda: ([], []))
+    for row in fingerprints.beside_next(spark.createDataFrame([(i,) for i in ids], "id long"), "id", 2).collect():
+        found[row.block][row.follows].append(row.id)
+    blocks = [sorted(found[b][0], key=lambda i: (i is None, i)) for b in sorted(found)]
+    assert sum(blocks, []) == order
+    assert [set(found[b][1]) for b in sorted(found)] == [{b[0]} for b in blocks[1:] + blocks[:1]]
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash_of_each_window(docs):
     found = by_id(fingerprints.add_fingerprints(docs, gram=4, window=5))
     for i, text in enumerate(odd_texts()):

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.textarrays import Chunk, add_columns, chunks, code_points, documents, mix, span_hashes
@@ -77,23 +77,30 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def beside_next(df: DataFrame, id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Deal rows into ``block``s of neighbouring ids. A block's last row is the one that ``follows`` it: the next
-    block's first, and for the last block the first of all. Only ids at the blocks' edges reach the driver."""
-    parts = max(1, -(-df.count() // block_rows))
+    """Deal rows into ``block``s of neighbouring ids; null ids are a last block. A block also gets the row that
+    ``follows`` it: the next block's first, and for the last block the first of all. Blocks begin at ids of the table,
+    so a block's first row is known by its id alone and rows move once. Only those ids reach the driver."""
+    seen = df.agg(F.count("*").alias("rows"), F.count(id).alias("known"), F.min(F.col(id).cast("double")).alias("least")).first()
+    parts = max(1, -(-seen.known // block_rows))
     edges = df.agg(F.percentile_approx(id, [i / parts for i in range(1, parts)], 10 * parts)).first()[0] if parts > 1 else []
-    splits = [-math.inf, *sorted(set(map(float, edges or []))), math.inf]
-    if len(splits) > 2:
-        cut = Bucketizer(splits=splits, inputCol="place", outputCol="block", handleInvalid="keep")
-        dealt = cut.transform(df.withColumn("place", F.col(id).cast("double"))).drop("place")
+    edges = sorted({float(e) for e in edges if e > seen.least})
+    last = len(edges) + (seen.rows > seen.known > 0)
+
+    def block(begins: list[float], name: str) -> Bucketizer:
+        return Bucketizer(splits=[-math.inf, *begins, math.inf], inputCol="place", outputCol=name, handleInvalid="keep")
+
+    placed = df.withColumn("place", F.col(id).cast("double"))
+    if edges:
+        # where blocks begin just after their first id, that id falls into the block before
+        placed = block([math.nextafter(e, math.inf) for e in edges], "before").transform(block(edges, "own").transform(placed))
     else:
-        dealt = df.withColumn("block", F.lit(0.0))
-    first = dealt.groupBy("block").agg(F.min(id).alias("first"))
-    # one row a block, so a window over all of them is small
-    before = F.lag("block").over(Window.orderBy("block"))
-    first = first.withColumn("before", F.coalesce(before, F.max("block").over(Window.partitionBy())))
-    following = dealt.join(first, "block").where(F.col(id).eqNullSafe(F.col("first"))).select(
-        *df.columns, F.col("before").alias("block"), F.lit(True).alias("follows"))
-    return dealt.withColumn("follows", F.lit(False)).unionByName(following)
+        placed = placed.withColumns({"own": F.lit(0.0), "before": F.lit(0.0)})
+    own = F.when(F.col("place").isNull(), F.lit(float(last))).otherwise(F.col("own"))
+    before = F.when(F.col("place").isNull(), F.lit(float(max(last - 1, 0)))).when(
+        F.col("place") == F.lit(seen.least), F.lit(float(last))).when(F.col("before") < F.col("own"), F.col("before"))
+    places = F.array_compact(F.array(F.struct(own.alias("block"), F.lit(False).alias("follows")),
+                                     F.when(before.isNotNull(), F.struct(before.alias("block"), F.lit(True).alias("follows")))))
+    return placed.select(*df.columns, F.inline(places))
 
 
 def compare_with_edits(df: DataFrame, id: str = "doc_id", text: str = "text", gram: int = GRAM, window: int = WINDOW,

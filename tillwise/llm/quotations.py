@@ -64,10 +64,13 @@ def link_quotations(df: DataFrame, thread: str = "conv_id", turn: str = "turn",
     above = _threads(replies.where("parent is not null"))
     found = replies.join(above, ["thread", "turn"], "left").select(
         F.col("thread").alias("_thread"), F.col("turn").alias("_turn"), "quotes", "parent", "root", "depth")
-    own = [F.col(f"`{c}`") for c in df.columns if c not in ("own_text", "parent", "root", "depth", "quotes")]
-    packed = df.select(F.struct(*own).alias("row"), F.col(thread).alias("_thread"), F.col(turn).cast("long").alias("_turn"), own_words(F.col(text)).alias("own_text"))
-    return packed.join(found, ["_thread", "_turn"], "left").select(
-        "row.*", "own_text", "parent", F.coalesce("root", "_turn").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"), "quotes")
+    # plain columns, not one struct, so that a caller who needs few of them moves only those
+    kept = {c: f"_column_{i}" for i, c in enumerate(df.columns) if c not in ("own_text", "parent", "root", "depth", "quotes")}
+    messages = df.select(*[F.col(f"`{c}`").alias(inner) for c, inner in kept.items()], F.col(thread).alias("_thread"),
+                         F.col(turn).cast("long").alias("_turn"), own_words(F.col(text)).alias("own_text"))
+    return messages.join(found, ["_thread", "_turn"], "left").select(
+        *[F.col(inner).alias(c) for c, inner in kept.items()], "own_text", "parent", F.coalesce("root", "_turn").alias("root"),
+        F.coalesce("depth", F.lit(0)).alias("depth"), "quotes")
 
 
 def reply_order(linked: DataFrame, thread: str = "conv_id", turn: str = "turn") -> DataFrame:

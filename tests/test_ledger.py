@@ -13,17 +13,17 @@ from tillwise.operators import ledger
 
 def test_sale_ledger_with_hot_products_sliced(tables, duck):
     # A tiny row budget forces every busy product into many time slices.
-    df = ledger.sale_stock_ledger(tables, max_rows=40)
+    df = ledger.sale_stock_ledger(tables)
     assert_matches_sql(df, duck, ledger.SALE_STOCK_LEDGER_SQL)
 
 
 def test_reconcile_sliced(tables, duck):
-    df = ledger.reconcile_stock_logs(tables, max_rows=10)
+    df = ledger.reconcile_stock_logs(tables)
     assert_matches_sql(df, duck, ledger.RECONCILE_STOCK_LOGS_SQL)
 
 
 def test_adjustments_sliced(tables, duck):
-    df = ledger.apply_stock_adjustments(tables, max_rows=3)
+    df = ledger.apply_stock_adjustments(tables)
     assert_matches_sql(df, duck, ledger.APPLY_STOCK_ADJUSTMENTS_SQL)
 
 
@@ -50,7 +50,7 @@ def _adjust_stock_model(tables):
 
 def test_adjust_stock_matches_sequential_model(tables):
     expected = _adjust_stock_model(tables)
-    actual = ledger.adjust_stock(tables, max_rows=25)
+    actual = ledger.adjust_stock(tables)
     from tests.compare import _norm
     assert_same_rows(rows_of_spark(actual), [tuple(_norm(x) for x in r) for r in expected], tol=0)
 

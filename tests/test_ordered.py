@@ -1,5 +1,5 @@
-"""Balanced per-key scans: a key holding a third of the rows is cut into
-slices, and the results equal a plain per-key window."""
+"""Per-key scans cut into hours equal plain per-key windows, also when one key
+holds a third of the rows."""
 
 from __future__ import annotations
 
@@ -7,52 +7,32 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tillwise.operators.ordered import SLICE, previous_value, running_sums, with_slices
+from tillwise.operators.ordered import previous_value, running_sums
 
 
 def _skewed(spark, n=30_000):
     # Made up for the test: key 1 holds a third of the rows, the rest spread
-    # over 500 keys; times repeat so that ties inside a key are exercised.
+    # over 500 keys; times repeat, and some keys, times and values are missing.
     return spark.range(n).select(
-        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).alias("k"),
-        (F.timestamp_seconds((F.col("id") * 7919) % 100_000)).cast("timestamp_ntz").alias("t"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 500 > 5, F.col("id") % 500).alias("k"),
+        F.when(F.col("id") % 101 > 0, F.timestamp_seconds((F.col("id") * 7919) % 100_000)).cast("timestamp_ntz").alias("t"),
         F.col("id").alias("seq"),
-        ((F.col("id") * 31) % 11 - 3).alias("v"))
+        F.when(F.col("id") % 7 > 0, (F.col("id") * 31) % 11 - 3).alias("v"))
 
 
-def test_hot_key_is_sliced(spark):
-    df = _skewed(spark)
-    sliced = with_slices(df, "k", "t", max_rows=1_000, slices=64)
-    per_slice = sliced.where(F.col("k") == 1).groupBy(SLICE).count().collect()
-    assert len(per_slice) > 8
-    assert max(r["count"] for r in per_slice) < 10_000 / 4
-    assert sliced.where(F.col("k") != 1).select(SLICE).distinct().collect() == [(0,)]
-
-
-def test_sliced_sums_equal_window(spark):
+def test_sums_equal_window(spark):
     df = _skewed(spark)
     w = Window.partitionBy("k").orderBy("t", "seq")
-    want = df.select("seq", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
-                     F.max(F.when(F.col("v") > 4, F.col("t"))).over(
-                         w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
-    got = running_sums(df, "k", ["t", "seq"], {"s": "v"}, max_rows=1_000, slices=64).join(
-        running_sums(df, "k", ["t", "seq"], {"m": (F.when(F.col("v") > 4, F.col("t")), "max")}, exclusive=True,
-                     max_rows=1_000, slices=64).select("seq", "m"), "seq").select("seq", "s", "m")
+    late = F.when(F.col("v") > 4, F.col("t"))
+    want = df.select("seq", F.sum(F.coalesce("v", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
+                     F.max(late).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
+    got = running_sums(df, "k", ["t", "seq"], {"s": "v"}).select("seq", "s").join(
+        running_sums(df, "k", ["t", "seq"], {"m": (late, "max")}, exclusive=True).select("seq", "m"), "seq")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), tol=0)
 
 
-def test_sliced_previous_equals_lag(spark):
+def test_previous_equals_lag(spark):
     df = _skewed(spark)
-    w = Window.partitionBy("k").orderBy("t", "seq")
-    want = df.select("seq", F.lag("v").over(w).alias("p"))
-    got = previous_value(df, "k", ["t", "seq"], "v", "p", max_rows=1_000, slices=64).select("seq", "p")
+    want = df.select("seq", F.lag("v").over(Window.partitionBy("k").orderBy("t", "seq")).alias("p"))
+    got = previous_value(df, "k", ["t", "seq"], "v", "p").select("seq", "p")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), tol=0)
-
-
-def test_slice_count_follows_the_heaviest_key(spark):
-    df = _skewed(spark)
-    sliced = with_slices(df, "k", "t", max_rows=1_000)
-    sizes = [r["count"] for r in sliced.where(F.col("k") == 1).groupBy(SLICE).count().collect()]
-    assert sum(sizes) == 10_000 and max(sizes) <= 1_000
-    light = with_slices(df, "k", "t", max_rows=20_000)
-    assert light.select(SLICE).distinct().collect() == [(0,)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import cast_to
 from tillwise.functions.dates import ntz_micros
 from tillwise.functions.money import money_text
-from tillwise.operators.ordered import DEFAULT_MAX_ROWS, previous_value, running_sums
+from tillwise.operators.ordered import previous_value, running_sums
 from tillwise.sources.schemas import PRODUCTS
 from tillwise.sources.tables import Tables
 
@@ -340,8 +340,7 @@ def sales_after_status_changes(tables: Tables, events: DataFrame | None = None)
         "status", F.coalesce("new_status", "status")).drop("new_status").select(*t.columns)
 
 
-def mark_notifications_read(tables: Tables, events: DataFrame | None = None,
-                            max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def mark_notifications_read(tables: Tables, events: DataFrame | None = None) -> DataFrame:
     """Notifications that become Read, with the earliest request that did it.
 
     A read-all request reads the user's notifications created at or before
@@ -361,7 +360,7 @@ def mark_notifications_read(tables: Tables, events: DataFrame | None = None,
     # Newest first; at equal times requests come before notifications. Among
     # requests of one time the one with the smallest event_id is seen last.
     both = both.withColumn("neg_id", -F.col("row_id"))
-    seq = running_sums(both, "user_id", ["neg_t", "kind_rank", "neg_id"], {"k": "is_req"}, max_rows=max_rows)
+    seq = running_sums(both, "user_id", ["neg_t", "kind_rank", "neg_id"], {"k": "is_req"})
     req_k = seq.where(F.col("is_req") == 1).select("user_id", "k", F.col("t").alias("by_all"))
     note_k = seq.where((F.col("is_req") == 0) & (F.col("k") > 0)).select(
         "user_id", "k", F.col("row_id").alias("notification_id"))

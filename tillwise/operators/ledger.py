@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import cast_to
 from tillwise.functions.money import money_text
-from tillwise.operators.ordered import DEFAULT_MAX_ROWS, previous_value, running_sums
-from tillwise.session import cut_lineage
+from tillwise.operators.ordered import previous_value, running_sums
 from tillwise.sources.tables import Tables
 
 SALE_ORDER = ["transaction_date", "transaction_id", "item_id"]
@@ -31,12 +30,12 @@ def _opening(tables: Tables) -> DataFrame:
     return tables.products.select("product_id", F.col("quantity").cast("long").alias("opening"))
 
 
-def sale_stock_ledger(tables: Tables, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def sale_stock_ledger(tables: Tables) -> DataFrame:
     """One Sale ledger row per line of an existing sale, replayed per product in
     (transaction_date, transaction_id, item_id) order from products.quantity
     (0 for unknown products). Cancelled and refunded sales still count."""
     lines = _sale_lines(tables)
-    run = running_sums(lines, "product_id", SALE_ORDER, {"sold": "quantity"}, max_rows=max_rows)
+    run = running_sums(lines, "product_id", SALE_ORDER, {"sold": "quantity"})
     run = run.join(_opening(tables), "product_id", "left")
     opening = F.coalesce(F.col("opening"), F.lit(0))
     new_q = opening - F.col("sold")
@@ -62,11 +61,10 @@ def closing_stock_after_sales(tables: Tables) -> DataFrame:
                     (opening - units).alias("closing_quantity"))
 
 
-def sale_stock_alerts(tables: Tables, critical: int = 10, low: int = 20,
-                      max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def sale_stock_alerts(tables: Tables, critical: int = 10, low: int = 20) -> DataFrame:
     """CRITICAL_STOCK or LOW_STOCK per sale line whose product's stock after the
     whole sale is at or under the bands; lines of unknown products give none."""
-    ledger = sale_stock_ledger(tables, max_rows).join(
+    ledger = sale_stock_ledger(tables).join(
         tables.products.select("product_id"), "product_id", "left_semi")
     per_sale_product = Window.partitionBy("transaction_id", "product_id")
     after = F.max_by("new_quantity", "item_id").over(per_sale_product)
@@ -104,9 +102,9 @@ def fan_out(alerts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def sale_alert_notifications(tables: Tables, critical: int = 10, low: int = 20,
-                             threshold: str = "10000.00", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                             threshold: str = "10000.00") -> DataFrame:
     """Stock alerts of posted sales to every user, SALES alerts to every Admin."""
-    stock = sale_stock_alerts(tables, critical, low, max_rows).select(
+    stock = sale_stock_alerts(tables, critical, low).select(
         F.lit("all").alias("audience"), F.concat(F.lit("item:"), F.col("item_id").cast("string")).alias("alert_key"),
         "type", F.col("product_id").alias("related_id"), F.col("transaction_id").alias("source_transaction_id"),
         F.format_string("%s: product %s has %s left after sale #%s", F.col("type"),
@@ -122,13 +120,12 @@ def sale_alert_notifications(tables: Tables, critical: int = 10, low: int = 20,
                       "created_at")
 
 
-def reconcile_stock_logs(tables: Tables, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def reconcile_stock_logs(tables: Tables) -> DataFrame:
     """Stored ledger rows that do not add up, or do not start where the
     product's previous row (by timestamp, log_id) ended."""
     s = tables.stock_logs.select("log_id", "product_id", "quantity_change", "previous_quantity", "new_quantity",
                                  "timestamp")
-    x = previous_value(s, "product_id", ["timestamp", "log_id"], "new_quantity", "expected_previous",
-                       max_rows=max_rows)
+    x = previous_value(s, "product_id", ["timestamp", "log_id"], "new_quantity", "expected_previous")
     arith = F.col("new_quantity") != F.col("previous_quantity") + F.col("quantity_change")
     cont = F.col("expected_previous").isNotNull() & (F.col("previous_quantity") != F.col("expected_previous"))
     problem = (F.when(arith & cont, F.lit("both")).when(arith, F.lit("arithmetic"))
@@ -161,13 +158,12 @@ def stock_requests(tables: Tables, events: DataFrame | None = None) -> DataFrame
                     reason.alias("reason"))
 
 
-def apply_stock_adjustments(tables: Tables, events: DataFrame | None = None,
-                            max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def apply_stock_adjustments(tables: Tables, events: DataFrame | None = None) -> DataFrame:
     """Apply absolute stock counts per product in (event_time, event_id) order,
     starting from products.quantity. Rejected requests change nothing."""
     req = stock_requests(tables, events)
     ok = req.where(F.col("reason").isNull())
-    prev = previous_value(ok, "product_id", ["_ord_t", "_ord_id"], "quantity", "_prev", max_rows=max_rows)
+    prev = previous_value(ok, "product_id", ["_ord_t", "_ord_id"], "quantity", "_prev")
     prev = prev.join(tables.products.select("product_id", F.col("quantity").alias("_stock")), "product_id")
     applied = prev.select(
         "event_id", "product_id", F.lit("applied").alias("outcome"), F.lit(None).cast("string").alias("reason"),
@@ -208,7 +204,7 @@ def adjustment_alerts(tables: Tables, adjustments: DataFrame | None = None) -> D
     return low.unionByName(inv)
 
 
-def adjust_stock(tables: Tables, events: DataFrame | None = None, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def adjust_stock(tables: Tables, events: DataFrame | None = None) -> DataFrame:
     """One ledger interleaving sale lines (any status) with applied stock counts
     per product, in (time, sales before counts, id) order from products.quantity.
 
@@ -224,41 +220,29 @@ def adjust_stock(tables: Tables, events: DataFrame | None = None, max_rows: int
         F.col("event_time").alias("timestamp"), F.lit(1).alias("kind_rank"), F.lit(0).cast("long").alias("sold"),
         F.col("quantity").cast("long").alias("set_to"))
     entries = sales.unionByName(counts)
-    out = replay_stock(entries, _opening(tables), ["timestamp", "kind_rank", "source_id"], max_rows)
+    out = replay_stock(entries, _opening(tables), ["timestamp", "kind_rank", "source_id"])
     return out.select("source", "source_id", "product_id", "change_type", "previous_quantity", "new_quantity",
                       (F.col("new_quantity") - F.col("previous_quantity")).cast("long").alias("quantity_change"),
                       "timestamp")
 
 
-def replay_stock(entries: DataFrame, opening: DataFrame, order: list[str],
-                 max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def replay_stock(entries: DataFrame, opening: DataFrame, order: list[str]) -> DataFrame:
     """Replay stock entries per product in ``order`` from ``opening``
     (product_id, opening; 0 when missing). An entry either sells ``sold`` units
     or, when ``set_to`` is not NULL, sets the stock to it. Adds
     previous_quantity and new_quantity.
 
-    A count starts a new segment: stock after any entry is the segment's base
-    (the count, or the opening stock before the first count) minus the units
-    sold since the segment began."""
-    run = running_sums(entries, "product_id", order,
-                       {"seg": F.col("set_to").isNotNull().cast("long"), "cum_sold": "sold"}, max_rows=max_rows)
-    run = cut_lineage(run)
-    bases = run.where(F.col("set_to").isNotNull()).select(
-        "product_id", "seg", F.col("set_to").alias("base"), F.col("cum_sold").alias("base_sold"))
-    x = run.join(bases, ["product_id", "seg"], "left").join(opening, "product_id", "left")
-    base = F.coalesce(F.col("base"), F.col("opening"), F.lit(0))
-    x = x.withColumn("new_quantity", base - (F.col("cum_sold") - F.coalesce(F.col("base_sold"), F.lit(0))))
-    # Stock just before a count: the previous segment's base less the units sold
-    # since. Segments are numbered 1, 2, ... per product, so the previous one is seg - 1.
-    prev_for_counts = bases.select("product_id", (F.col("seg") + 1).alias("seg"), F.col("base").alias("pb"),
-                                   F.col("base_sold").alias("pbs"))
-    x = x.join(prev_for_counts, ["product_id", "seg"], "left")
-    before_count = (F.coalesce(F.col("pb"), F.col("opening"), F.lit(0))
-                    - (F.col("base_sold") - F.coalesce(F.col("pbs"), F.lit(0))))
-    previous = F.when(F.col("set_to").isNotNull(), before_count).otherwise(F.col("new_quantity") + F.col("sold"))
-    x = x.withColumn("previous_quantity", previous.cast("long")).withColumn(
-        "new_quantity", F.col("new_quantity").cast("long"))
-    return x.drop("seg", "cum_sold", "base", "base_sold", "opening", "pb", "pbs")
+    The stock before an entry is the latest earlier count (or the opening stock)
+    less the units sold since; both come with the entry from ordered passes."""
+    run = running_sums(entries, "product_id", order, {"_sold": "sold"}, exclusive=True)
+    count = F.when(F.col("set_to").isNotNull(), F.struct(*order, "set_to", "_sold"))
+    run = running_sums(run, "product_id", order, {"_count": (count, "max")}, exclusive=True).join(
+        opening, "product_id", "left")
+    since = F.col("_sold") - F.coalesce(F.col("_count._sold"), F.lit(0))
+    previous = F.coalesce(F.col("_count.set_to"), F.col("opening"), F.lit(0)) - since
+    run = run.withColumn("previous_quantity", previous.cast("long"))
+    new = F.coalesce(F.col("set_to"), F.col("previous_quantity") - F.coalesce("sold", F.lit(0)))
+    return run.withColumn("new_quantity", new.cast("long")).drop("_sold", "_count", "opening")
 
 
 SALE_STOCK_LEDGER_SQL = """

@@ -2,16 +2,11 @@
 
 Stock ledgers are running sums per product in time order, and one product can
 sit on a tenth of all sale lines. A window partitioned by product alone would
-put all of that product's rows in one task. Instead, keys with more than
-``max_rows`` rows are cut into time slices of roughly equal size (cut points
-from ``percentile_approx``), windows run per (key, slice), and each slice adds
-the total of the earlier slices of its key. Cuts are on the leading order
-column only, so every row of a slice precedes every row of the next one.
-
-Size bounds used for broadcasts: there are at most ``rows / max_rows`` heavy
-keys, each with fewer than MAX_SLICES cuts, so the cut and offset tables hold
-at most ``rows / max_rows * MAX_SLICES`` rows (and far fewer in practice: the
-slice count follows the heaviest key).
+put all of that product's rows in one task. Instead, every key is cut into
+hours of its leading order column, and windows run per (key, hour). What the
+earlier hours leave behind enters each hour as one more row, ahead of its own
+rows, so no join is needed and the plan is the same at every size. A key has as
+many of these rows as hours with data: under 90,000 in ten years.
 """
 
 from __future__ import annotations
@@ -21,110 +16,54 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import ntz_micros
 
-DEFAULT_MAX_ROWS = 2_000_000
-DEFAULT_SLICES = None
-MAX_SLICES = 20_000
-SLICE = "_slice"
-
+SLICE_MICROS = 3_600_000_000
+_SLICE, _IS_ROW = "_slice", "_is_row"
 
-def with_slices(df: DataFrame, key: str, lead: str, max_rows: int = DEFAULT_MAX_ROWS,
-                slices: int | None = None) -> DataFrame:
-    """Add column ``_slice``: 0 for keys with at most ``max_rows`` rows; for heavier
-    keys, the number of the key's cut points at or below the row's ``lead`` value.
 
-    The number of cuts follows the heaviest key (about two slices per
-    ``max_rows`` rows of it, at most MAX_SLICES) unless ``slices`` fixes it; one
-    small aggregate finds that count, and when no key is heavy nothing else runs."""
+def _slice_number(df: DataFrame, lead: str) -> Column:
+    """The hour of ``lead``, a time or a count of microseconds; NULLs come first, as they sort."""
     kind = dict(df.dtypes)[lead]
-    lead_v = (F.col(lead).cast("long") if kind in ("bigint", "int")
-              else ntz_micros(lead) if kind == "timestamp_ntz"
+    micros = (F.col(lead) if kind == "bigint" else ntz_micros(lead) if kind == "timestamp_ntz"
               else F.unix_micros(F.col(lead)))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.agg(F.max("_n")).collect()[0][0]
-    if top is None or top <= max_rows:
-        return df.withColumn(SLICE, F.lit(0))
-    n = slices or min(max(2, 2 * -(-top // max_rows)), MAX_SLICES)
-    heavy = counts.where(F.col("_n") > max_rows).select(key)
-    probs = [i / n for i in range(1, n)]
-    cuts = (df.join(F.broadcast(heavy), key)
-            .groupBy(key)
-            .agg(F.array_distinct(F.percentile_approx(lead_v, probs, 10 * n)).alias("_cuts")))
-    tagged = df.join(F.broadcast(cuts), key, "left")
-    return tagged.withColumn(
-        SLICE, F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= lead_v)), F.lit(0))
-    ).drop("_cuts")
+    return F.coalesce(F.floor(micros / F.lit(SLICE_MICROS)).cast("long"), F.lit(-(1 << 62)))
+
 
+def _with_carried(x: DataFrame, carried: DataFrame) -> DataFrame:
+    """Rows and what each slice takes over from the ones before it."""
+    return x.withColumn(_IS_ROW, F.lit(True)).unionByName(
+        carried.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True)
 
-def running_sums(df: DataFrame, key: str, order: list[str], sums: dict,
-                 exclusive: bool = False, max_rows: int = DEFAULT_MAX_ROWS,
-                 slices: int | None = DEFAULT_SLICES, sliced: bool = False) -> DataFrame:
+
+def running_sums(df: DataFrame, key: str, order: list[str], sums: dict, exclusive: bool = False) -> DataFrame:
     """Running aggregates per ``key`` in ``order``. Each ``out: value`` of
     ``sums`` gives column ``out``: the sum of ``value`` (NULL as 0) over the
     key's rows up to and including the row, or over earlier rows only when
     ``exclusive``. A value given as ``(column, "max")`` gives the running
     maximum instead (NULL when there is none). ``order`` must be unique per
-    key; its first column is used for slicing. Pass ``sliced=True`` when ``df``
-    already carries the ``_slice`` column of :func:`with_slices` (it is kept)."""
-    x = df
-    names = []
+    key; its first column is a time, or microseconds as a long."""
+    totals, values = {}, {}
     for i, (out, value) in enumerate(sums.items()):
-        how = "sum"
-        if isinstance(value, tuple):
-            value, how = value
-        v = F.col(value) if isinstance(value, str) else value
-        v = F.coalesce(v, F.lit(0)).cast("long") if how == "sum" else v
-        x = x.withColumn(f"_v{i}", v)
-        names.append((out, f"_v{i}", how))
-    if not sliced:
-        x = with_slices(x, key, order[0], max_rows, slices)
-    upto = Window.unboundedPreceding, (-1 if exclusive else Window.currentRow)
-    w = Window.partitionBy(key, SLICE).orderBy(*order).rowsBetween(*upto)
-    before = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    agg = {"sum": F.sum, "max": F.max}
-    local = x
-    for out, v, how in names:
-        local = local.withColumn(f"_l{v}", agg[how](v).over(w))
-    totals = x.groupBy(key, SLICE).agg(*[agg[how](v).alias(f"_t{v}") for _, v, how in names])
-    offsets = totals
-    for _, v, how in names:
-        offsets = offsets.withColumn(f"_o{v}", agg[how](f"_t{v}").over(before))
-    offsets = offsets.where(F.col(SLICE) > 0).select(key, SLICE, *[f"_o{v}" for _, v, _ in names])
-    res = local.join(F.broadcast(offsets), [key, SLICE], "left")
-    for out, v, how in names:
-        if how == "sum":
-            res = res.withColumn(out, (F.coalesce(F.col(f"_l{v}"), F.lit(0))
-                                       + F.coalesce(F.col(f"_o{v}"), F.lit(0))).cast("long"))
-        else:
-            res = res.withColumn(out, F.greatest(F.col(f"_l{v}"), F.col(f"_o{v}")))
-    drop = ([] if sliced else [SLICE]) + [c for _, v, _ in names for c in (v, f"_l{v}", f"_o{v}")]
-    return res.drop(*drop)
-
-
-def running_sum(df: DataFrame, key: str, order: list[str], value: str | Column, out: str,
-                exclusive: bool = False, max_rows: int = DEFAULT_MAX_ROWS,
-                slices: int | None = DEFAULT_SLICES) -> DataFrame:
-    """One running sum; see :func:`running_sums`."""
-    return running_sums(df, key, order, {out: value}, exclusive, max_rows, slices)
-
-
-def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                   max_rows: int = DEFAULT_MAX_ROWS, slices: int | None = DEFAULT_SLICES) -> DataFrame:
+        value, how = value if isinstance(value, tuple) else (value, "sum")
+        value = F.col(value) if isinstance(value, str) else value
+        values[f"_v{i}"] = F.coalesce(value, F.lit(0)).cast("long") if how == "sum" else value
+        totals[f"_v{i}"] = out, {"sum": F.sum, "max": F.max}[how]
+    x = df.withColumns({_SLICE: _slice_number(df, order[0]), **values})
+    earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = x.groupBy(key, _SLICE).agg(*[total(v).alias(v) for v, (_, total) in totals.items()]).select(
+        key, _SLICE, *[total(v).over(earlier).alias(v) for v, (_, total) in totals.items()])
+    upto = Window.partitionBy(key, _SLICE).orderBy(_IS_ROW, *order).rowsBetween(
+        Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    run = _with_carried(x, carried).select("*", *[
+        (F.coalesce(total(v).over(upto), F.lit(0)) if total is F.sum else total(v).over(upto)).alias(out)
+        for v, (out, total) in totals.items()])
+    return run.where(_IS_ROW).drop(_SLICE, _IS_ROW, *values)
+
+
+def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
     """``value`` of the previous row of the same key in ``order`` (NULL for the first)."""
-    x = with_slices(df, key, order[0], max_rows, slices)
-    w = Window.partitionBy(key, SLICE).orderBy(*order)
-    local = x.withColumn("__lag", F.lag(value).over(w)).withColumn("__rn", F.row_number().over(w))
-    last = x.groupBy(key, SLICE).agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
-    before = Window.partitionBy(key).orderBy(SLICE)
-    carry = (last.withColumn("__carry", F.lag("__last").over(before))
-             .where(F.col(SLICE) > 0).select(key, SLICE, "__carry"))
-    res = local.join(F.broadcast(carry), [key, SLICE], "left")
-    res = res.withColumn(out, F.when(F.col("__rn") == 1, F.col("__carry")).otherwise(F.col("__lag")))
-    return res.drop("__lag", "__rn", "__carry", SLICE)
-
-
-def has_previous(df: DataFrame, key: str, order: list[str], out: str,
-                 max_rows: int = DEFAULT_MAX_ROWS, slices: int | None = DEFAULT_SLICES) -> DataFrame:
-    """Whether an earlier row of the same key exists (the count of earlier rows > 0)."""
-    marked = running_sum(df.withColumn("_one", F.lit(1)), key, order, "_one", "_earlier", exclusive=True,
-                         max_rows=max_rows, slices=slices)
-    return marked.withColumn(out, F.col("_earlier") > 0).drop("_one", "_earlier")
+    x = df.withColumns({_SLICE: _slice_number(df, order[0]), "_v": F.col(value)})
+    carried = x.groupBy(key, _SLICE).agg(F.max_by("_v", F.struct(*order)).alias("_v")).withColumn(
+        "_v", F.lag("_v").over(Window.partitionBy(key).orderBy(_SLICE)))
+    before = Window.partitionBy(key, _SLICE).orderBy(_IS_ROW, *order)
+    run = _with_carried(x, carried).withColumn(out, F.lag("_v").over(before))
+    return run.where(_IS_ROW).drop(_SLICE, _IS_ROW, "_v")

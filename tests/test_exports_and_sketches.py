@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tillwise.operators import exports, sketches
+from tillwise.operators import exports, reports, sketches
 from tillwise.sources.schemas import STORED_TABLES
 from tillwise.sources.tables import Tables, load_tables
 
@@ -83,3 +83,11 @@ def test_distinct_products_within_five_percent(tables):
         assert r.lines_count == n and r.distinct_products <= n
         close += abs(r.distinct_products - d) <= 0.05 * d
     assert close >= 0.95 * len(got)
+
+
+def test_metrics_are_shown_by_their_kind(spark):
+    rows = spark.sql("""select * from values ('net_profit', '1234567.5'), ('gross_margin', '12.345'), ('margin', '7'),
+        ('items_sold', '12000'), ('average', '1000.25'), ('note', '"n/a"') as t(k, v)""")
+    shown = {r.k: r.s for r in rows.select("k", reports._metric_display(F.col("k"), F.col("v")).alias("s")).collect()}
+    assert shown == {"net_profit": "₱1,234,567.50", "gross_margin": "12.35%", "margin": "7.00%",
+                     "items_sold": "12,000", "average": "1,000.25", "note": "n/a"}

@@ -101,3 +101,21 @@ def test_feed_users_snapshot_carries_login_state_and_retirements(tables):
         if uid in snap:
             assert (snap[uid].failed_login_attempts, snap[uid].lockout_until, snap[uid].last_login) == (
                 r.failed_login_attempts, r.lockout_until, r.last_login)
+
+
+def test_stored_settings_decide_alerts_and_lockouts(spark, tables):
+    def with_settings(critical, attempts):
+        changed = F.when(F.col("setting_key") == "stock_threshold_critical", F.lit(critical)).when(
+            F.col("setting_key") == "max_login_attempts", F.lit(attempts)).otherwise(F.col("setting_value"))
+        return tables.with_table("system_settings", tables.system_settings.withColumn("setting_value", changed))
+
+    docs = tables.sale_documents.where("transaction_id % 40 = 0")
+    few, many = (runs.posting_outputs(with_settings(c, "5"), docs)["notifications_append"].where(
+        "type = 'CRITICAL_STOCK'").count() for c in ("1", "50"))
+    assert few < many
+    strict = feed.feed_outputs(with_settings("10", "1"), tables.change_events.where("kind in ('login', 'user_create')"))
+    reasons = {r.reason for r in strict["outcomes"].where("kind = 'login'").select("reason").distinct().collect()}
+    assert "locks" in reasons and "failed" not in reasons  # the first failure locks
+    created = strict["outcomes"].where("kind = 'user_create' and outcome = 'applied'").count()
+    admins = tables.users.where("role = 'Admin'").count()
+    assert strict["notifications_append"].where("type = 'SYSTEM'").count() == created * admins > 0

@@ -367,8 +367,8 @@ def approx_distinct_products_daily(spark: SparkSession, folder: str) -> DataFram
 
 
 def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The backup manifest of the stored tables (written by exports.backup_tables)."""
-    return exports.manifest(load_tables(spark, folder))
+    """Back up the stored tables to a fresh folder below spark.checkpoint.dir; returns the manifest."""
+    return exports.backup_tables(load_tables(spark, folder), scratch_path(spark, "export_snapshot"))
 
 
 def export_sql_inserts(spark: SparkSession, folder: str) -> DataFrame:

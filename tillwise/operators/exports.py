@@ -32,14 +32,15 @@ def manifest(tables: Tables) -> DataFrame:
 
 def backup_tables(tables: Tables, out_dir: str) -> DataFrame:
     """Write every stored table as ``out_dir/{table}.parquet`` (the layout
-    :class:`Tables` reads) and then the manifest
-    under ``out_dir/_manifest``; returns the manifest as read back."""
+    :class:`Tables` reads) and then the manifest under ``out_dir/_manifest``;
+    returns the manifest as read back. Each backup needs a folder of its own:
+    tables of an earlier one are never replaced."""
     spark = tables.spark
     for name in STORED_TABLES:
-        tables.get(name).write.mode("overwrite").parquet(table_path(out_dir, name))
+        tables.get(name).write.parquet(table_path(out_dir, name))
     written = Tables(spark, out_dir)
     man = manifest(written)
-    man.write.mode("overwrite").parquet(os.path.join(out_dir, "_manifest"))
+    man.write.parquet(os.path.join(out_dir, "_manifest"))
     return spark.read.parquet(os.path.join(out_dir, "_manifest"))
 
 

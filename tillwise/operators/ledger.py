@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import cast_to
 from tillwise.functions.money import money_text
 from tillwise.operators.ordered import previous_value, running_sums
+from tillwise.session import cut_lineage
 from tillwise.sources.tables import Tables
 
 SALE_ORDER = ["transaction_date", "transaction_id", "item_id"]
@@ -236,7 +237,7 @@ def replay_stock(entries: DataFrame, opening: DataFrame, order: list[str]) -> Da
     less the units sold since; both come with the entry from ordered passes."""
     run = running_sums(entries, "product_id", order, {"_sold": "sold"}, exclusive=True)
     count = F.when(F.col("set_to").isNotNull(), F.struct(*order, "set_to", "_sold"))
-    run = running_sums(run, "product_id", order, {"_count": (count, "max")}, exclusive=True).join(
+    run = running_sums(cut_lineage(run), "product_id", order, {"_count": (count, "max")}, exclusive=True).join(
         opening, "product_id", "left")
     since = F.col("_sold") - F.coalesce(F.col("_count._sold"), F.lit(0))
     previous = F.coalesce(F.col("_count.set_to"), F.col("opening"), F.lit(0)) - since

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import cast_to
-from tillwise.operators import changes, ledger, reports, users
+from tillwise.operators import changes, inventory, ledger, reports, users
 from tillwise.operators.changes import requests
 from tillwise.plans.publish import publish_batch
+from tillwise.session import cut_lineage
 from tillwise.sources.schemas import AUDIT_LOG, NOTIFICATIONS, PRODUCTS
 from tillwise.sources.tables import Tables
 
@@ -39,9 +40,11 @@ def _per_request_deletes(req: DataFrame, first: DataFrame, key: str) -> DataFram
     return x.withColumn("_res", outcome)
 
 
-def process_change_feed(tables: Tables, events: DataFrame | None = None, lock: tuple[int, int] = (5, 15)) -> DataFrame:
+def process_change_feed(tables: Tables, events: DataFrame | None = None, lockouts: DataFrame | None = None,
+                        new_users: DataFrame | None = None, patches: DataFrame | None = None) -> DataFrame:
     """One outcome per distinct request of the feed: applied, or rejected with
-    the reason given by the rules of its kind."""
+    the reason given by the rules of its kind. Results of the login, user creation
+    and user patch jobs are used when given."""
     parts = []
     adj = ledger.apply_stock_adjustments(tables, events)
     parts.append(_outcome(adj, "stock_adjustment", F.col("outcome") == "applied", F.col("reason")))
@@ -61,11 +64,11 @@ def process_change_feed(tables: Tables, events: DataFrame | None = None, lock: t
                            .alias("outcome"), "reason"))
     st = changes.status_requests(tables, events)
     parts.append(_outcome(st, "sale_status", F.col("reason").isNull(), F.col("reason")))
-    lo = users.login_lockouts(tables, lock[0], lock[1], events=events, order=tables.feed_order)
+    lo = lockouts if lockouts is not None else users.login_lockouts(tables, events=events, order=tables.feed_order)
     parts.append(_outcome(lo, "login", F.col("outcome") == "success", F.col("outcome")))
-    uc = users.ingest_users(tables, events)
+    uc = new_users if new_users is not None else users.ingest_users(tables, events)
     parts.append(_outcome(uc, "user_create", F.col("outcome") == "created", F.col("reason")))
-    up = users.user_patches(tables, events)
+    up = patches if patches is not None else users.user_patches(tables, events)
     parts.append(_outcome(up, "user_patch", F.col("applied"), F.col("reason")))
     ud = _per_request_deletes(requests(tables, "user_delete", events=events),
                               users.retire_users(tables, events), "user_id")
@@ -93,7 +96,8 @@ def process_change_feed(tables: Tables, events: DataFrame | None = None, lock: t
     return cast_to(out, OUTCOME_COLUMNS)
 
 
-def audit_events(tables: Tables, events: DataFrame | None = None, lockouts: DataFrame | None = None) -> DataFrame:
+def audit_events(tables: Tables, events: DataFrame | None = None, lockouts: DataFrame | None = None,
+                 new_users: DataFrame | None = None, patches: DataFrame | None = None) -> DataFrame:
     """The audit rows one run of the change jobs appends, with the request that caused each."""
     rows = []
     pc = changes.ingest_products(tables, events).where(F.col("outcome") == "created")
@@ -110,11 +114,11 @@ def audit_events(tables: Tables, events: DataFrame | None = None, lockouts: Data
     rows.append(dp.select(F.col("event_id").alias("source_event_id"), F.col("actor_id").alias("user_id"),
                           F.lit("DELETE_PRODUCT").alias("action"), F.lit("products").alias("table_name"),
                           F.col("product_id").alias("record_id"), F.col("event_time").alias("timestamp")))
-    uc = users.ingest_users(tables, events).where(F.col("outcome") == "created")
+    uc = (new_users if new_users is not None else users.ingest_users(tables, events)).where(F.col("outcome") == "created")
     rows.append(uc.select(F.col("event_id").alias("source_event_id"), F.col("actor_id").alias("user_id"),
                           F.lit("CREATE_USER").alias("action"), F.lit("users").alias("table_name"),
                           F.col("user_id").alias("record_id"), F.col("event_time").alias("timestamp")))
-    up = users.user_patches(tables, events).where(F.col("applied"))
+    up = (patches if patches is not None else users.user_patches(tables, events)).where(F.col("applied"))
     rows.append(up.select(F.col("event_id").alias("source_event_id"), F.col("actor_id").alias("user_id"),
                           F.lit("UPDATE_USER").alias("action"), F.lit("users").alias("table_name"),
                           F.col("user_id").alias("record_id"), F.col("event_time").alias("timestamp")))
@@ -139,14 +143,19 @@ def audit_events(tables: Tables, events: DataFrame | None = None, lockouts: Data
     return out
 
 
+def new_user_alerts(new_users: DataFrame) -> DataFrame:
+    """SYSTEM alerts to admins for the users that :func:`users.ingest_users` created."""
+    return new_users.where(F.col("outcome") == "created").select(
+        F.lit("Admin").alias("audience"), F.lit("SYSTEM").alias("type"), F.col("user_id").alias("related_id"),
+        F.concat(F.lit("New user created: "), F.col("username")).alias("message"), F.col("event_time").alias("created_at"))
+
+
 def system_alerts(tables: Tables, timed_reports: DataFrame, as_of, events: DataFrame | None = None) -> DataFrame:
     """SYSTEM alerts to admins for users created by the feed and for reports
     made by a timed run (``timed_reports``: rows of backfill_reports)."""
     from tillwise.functions.dates import ts_literal
-    uc = users.ingest_users(tables, events).where(F.col("outcome") == "created")
-    made = uc.select(F.lit("user").alias("source"), F.col("user_id").alias("related_id"),
-                     F.concat(F.lit("New user created: "), F.col("username")).alias("message"),
-                     F.col("event_time").alias("created_at"))
+    made = new_user_alerts(users.ingest_users(tables, events)).select(
+        F.lit("user").alias("source"), "related_id", "message", "created_at")
     rep = timed_reports.select(F.lit("report").alias("source"), F.col("report_id").alias("related_id"),
                                F.concat(F.lit("Report ready: "), F.col("file_path")).alias("message"),
                                ts_literal(as_of).alias("created_at"))
@@ -155,15 +164,16 @@ def system_alerts(tables: Tables, timed_reports: DataFrame, as_of, events: DataF
                       "message", "created_at")
 
 
-def rebuild_products_snapshot(tables: Tables, events: DataFrame | None = None) -> DataFrame:
-    """The next products table from every product request in arrival order
-    (received_at, event_id): creates add rows, patches and stock counts set
-    fields (the latest arrival wins per field), deletes remove unreferenced rows."""
+def rebuild_products_snapshot(tables: Tables, events: DataFrame | None = None,
+                              order: tuple[str, ...] = ("received_at", "event_id")) -> DataFrame:
+    """The next products table from every product request in ``order``, by
+    default that of arrival: creates add rows, patches and stock counts set
+    fields (the latest wins per field), deletes remove unreferenced rows."""
     created = changes.created_products(changes.ingest_products(tables, events))
     base = tables.products.unionByName(created)
     with_new = tables.with_table("products", base)
     patches = changes.product_patches(with_new, events).where(F.col("reason").isNull())
-    arrival = F.struct("received_at", "event_id")
+    place = F.struct(*order)
     fields = [f for f in changes.PRODUCT_FIELDS]
     p_rows = patches.select("product_id", "received_at", "event_id", "event_time", *[
         F.when(changes.named(f), F.struct(F.col(f"product.{f}").alias("v"))).alias(f) for f in fields])
@@ -174,8 +184,8 @@ def rebuild_products_snapshot(tables: Tables, events: DataFrame | None = None) -
         for f in fields])
     changes_all = p_rows.unionByName(c_rows)
     latest = changes_all.groupBy("product_id").agg(
-        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), arrival)).alias(f"n_{f}") for f in fields],
-        F.max_by("event_time", arrival).alias("_at"))
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), place)).alias(f"n_{f}") for f in fields],
+        F.max_by("event_time", place).alias("_at"))
     j = base.join(latest, "product_id", "left")
     cols = []
     for f in PRODUCTS.fields:
@@ -201,9 +211,15 @@ def repair_stale_reports(tables: Tables, events: DataFrame | None = None) -> Dat
 
 
 def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Every output of one feed run: outcomes, new snapshots and appended rows."""
-    lockouts = users.login_lockouts(tables, events=events, order=tables.feed_order)
-    adj = ledger.apply_stock_adjustments(tables, events)
+    """Every output of one feed run: outcomes, new snapshots and appended rows.
+    Lockouts follow the stored settings."""
+    settings = inventory.settings_in_force(tables)
+    lockouts = cut_lineage(users.login_lockouts(tables, settings["max_login_attempts"], settings["session_timeout"],
+                                                events, tables.feed_order))
+    new_users = users.ingest_users(tables, events)
+    patches = users.user_patches(tables, events)
+    outcomes = cut_lineage(process_change_feed(tables, events, lockouts, new_users, patches))
+    adj = cut_lineage(ledger.apply_stock_adjustments(tables, events))
     applied_adj = adj.where(F.col("outcome") == "applied")
     stock_rows = applied_adj.select(
         F.col("event_id").alias("log_id"), "product_id", "user_id", "change_type", "quantity_change",
@@ -211,6 +227,7 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
     alerts = (ledger.adjustment_alerts(tables, adj).select("audience", "type", "related_id", "message", "created_at")
               .unionByName(changes.price_change_alerts(tables, events=events)
                            .select("audience", "type", "related_id", "message", "created_at"))
+              .unionByName(new_user_alerts(new_users))
               .unionByName(users.security_alerts(tables, lockouts, events)
                            .select("audience", "type", "related_id", "message", "created_at")))
     notes = ledger.fan_out(alerts, tables.users.select("user_id", "role"))
@@ -218,7 +235,7 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
         F.abs(F.xxhash64("audience", "type", "related_id", "created_at", "message", "user_id")).alias(
             "notification_id"), "user_id", "message", "type", "related_id", "status", "created_at"),
         [(f.name, f.dataType.simpleString()) for f in NOTIFICATIONS.fields])
-    audit = audit_events(tables, events, lockouts)
+    audit = audit_events(tables, events, lockouts, new_users, patches)
     audit_rows = cast_to(audit.select(
         F.abs(F.xxhash64("source_event_id", "action")).alias("audit_id"), "user_id", "action", "table_name",
         "record_id", "timestamp"), [(f.name, f.dataType.simpleString()) for f in AUDIT_LOG.fields])
@@ -228,13 +245,13 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
                     .withColumn("status", F.coalesce("_read", "status")).drop("_read")
                     .join(gone_users, "user_id", "left_anti").select(*tables.notifications.columns))
     return {
-        "outcomes": process_change_feed(tables, events),
+        "outcomes": outcomes,
         "notifications": stored_notes,
-        "products": rebuild_products_snapshot(tables, events),
+        "products": rebuild_products_snapshot(tables, events, tables.feed_order),
         "product_categories": changes.apply_category_changes(tables, events).join(
             changes.delete_categories(tables, events).where(F.col("outcome") == "deleted").select("category_id"),
             "category_id", "left_anti"),
-        "users": users_after_feed(tables, events, lockouts),
+        "users": users_after_feed(tables, events, lockouts, new_users, patches),
         "pos_transactions": changes.sales_after_status_changes(tables, events),
         "system_settings": changes.upsert_settings(tables, events),
         "stock_logs_append": cast_to(stock_rows, [(c, t) for c, t in zip(
@@ -243,12 +260,13 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
             ["bigint", "bigint", "bigint", "string", "int", "int", "int", "timestamp_ntz"])]),
         "audit_log_append": audit_rows,
         "notifications_append": new_notes,
-        "quarantine": process_change_feed(tables, events).where(F.col("outcome") == "rejected"),
+        "quarantine": outcomes.where(F.col("outcome") == "rejected"),
     }
 
 
 def users_after_feed(tables: Tables, events: DataFrame | None = None,
-                     lockouts: DataFrame | None = None) -> DataFrame:
+                     lockouts: DataFrame | None = None, new_users: DataFrame | None = None,
+                     patches: DataFrame | None = None) -> DataFrame:
     """The users table after a feed run: patches applied, login state (failed
     attempts, lock, last login) after each user's last attempt, retired users
     deleted or made Inactive, and created users added."""
@@ -257,7 +275,7 @@ def users_after_feed(tables: Tables, events: DataFrame | None = None,
     state = (lo.where(F.col("user_id").isNotNull()).join(place, "event_id")
              .groupBy("user_id").agg(F.max_by(F.struct("failed_login_attempts", "lockout_until", "last_login"),
                                               F.struct("_ord_t", "_ord_id")).alias("s")))
-    patched = users.apply_user_patches(tables, events)
+    patched = users.apply_user_patches(tables, events, patches)
     cols = patched.columns
     retired = users.retire_users(tables, events).select("user_id", F.col("outcome").alias("_retired"))
     x = patched.join(state, "user_id", "left").join(retired, "user_id", "left")
@@ -268,7 +286,8 @@ def users_after_feed(tables: Tables, events: DataFrame | None = None,
          F.when(F.col("s").isNotNull(), F.col(f"s.{c}")).otherwise(F.col(c)).alias(c)
          if c in ("failed_login_attempts", "lockout_until", "last_login") else F.col(c))
         for c in cols])
-    return out.unionByName(users.created_users(users.ingest_users(tables, events)))
+    new_users = new_users if new_users is not None else users.ingest_users(tables, events)
+    return out.unionByName(users.created_users(new_users))
 
 
 def write_feed_outputs(tables: Tables, out_dir: str, batch_id: str, events: DataFrame | None = None) -> bool:

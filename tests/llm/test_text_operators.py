@@ -119,6 +119,23 @@ def test_near_duplicates_are_classes_of_similar_texts(docs, nothing):
     assert near_duplicates.duplicate_classes(nothing).count() == 0
 
 
+def test_near_copies_within_a_family_are_linked(spark):
+    # made-up letters from one form, all in one bucket; most are less than 0.8 like any other
+    form = sentence(20, 60)
+    letters = {i: f"{form} {sentence(100 + i // 2, 5 + i % 7)} {sentence(200 + i, 3 + i % 8)}" for i in range(60)}
+    letters |= {60 + i: sentence(300 + i, 70) for i in range(3)}  # they lead first and resemble none
+    root = {i: i for i in letters}
+    for j, b in letters.items():
+        for i in range(j):
+            if root[i] != root[j] and similarity(letters[i], b) >= 0.8:
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    assert 10 < len(set(root.values())) < 55
+    texts = spark.createDataFrame(list(letters.items()), "key long, text string")
+    found = near_duplicates.link_texts(texts.select("key", F.array(F.lit(7)).alias("bands")), texts, 0.8)
+    assert root == {i: i for i in letters} | {r.node: r.root for r in found.collect()}
+
+
 def test_registers_agree_as_often_as_weighted_bags_do():
     import pyarrow as pa
     from tillwise.llm.textarrays import chunks

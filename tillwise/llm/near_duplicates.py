@@ -10,13 +10,18 @@ text needs few points, since none after the latest register's time counts.
 Texts that share a band of registers meet in a bucket. There the best connected text leads: it
 is compared with all others, and retires. Buckets whose texts do not all belong together yet go
 on with the next leader, for as long as a round still finds links. So a group of copies costs a
-comparison for each copy and round, never one for each pair. Copies are nearer to their common
-source than to each other, and the source meets most of them, so the first leaders find the links;
-a link between two texts that no leader resembles can stay unseen.
+comparison for each copy and round, never one for each pair.
+
+Texts that no leader resembles can still resemble each other, such as two letters from one form.
+What the leaders leave apart is joined by its rarest shingles: two similar texts share so many
+shingles that one of them is among the first of both, in any common order. With the rarest
+first, what a whole family of texts has in common comes too late to make a pair.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +34,10 @@ from tillwise.llm.textarrays import (ALPHANUMERIC, Chunk, add_columns, chunks, d
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 25, 5
+#: Shingles are counted in so many slots, to tell common ones from rare ones.
+SLOTS = 1 << 20
+#: Texts are joined by steps of size, each so much larger than the one before.
+SIZE_STEP = 1.05
 
 
 def shingle_counts(chunk: Chunk, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,6 +128,84 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFr
         compare, pairs.select("a", "b").schema)
 
 
+def single_shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of all shingles. The copies of a shingle within a text have different hashes, the same in every text."""
+    text, hashes, count = shingle_counts(chunk)
+    copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(text, count), mix(np.repeat(hashes, count) + copy.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def shingle_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many shingles of the column ``text`` fall into each slot."""
+    def count(batches):
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for chunk in chunks(batches, lambda b: b.column("text")):
+            total += np.bincount((single_shingles(chunk)[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(SLOTS, dtype=np.int64)
+    total[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def first_shingles(texts: DataFrame, at_least: float) -> DataFrame:
+    """The rarest shingles of each text (``key``, ``root``, ``text``), by which it must meet every similar one.
+
+    ``size`` counts the text's shingles. A shingle can be the first that two similar texts share only if enough
+    others follow it, so each holds for texts of up to ``most`` shingles.
+    """
+    frequencies = shingle_frequencies(texts)
+
+    def cut(batches):
+        for chunk in chunks(batches, lambda b: b.column("text")):
+            text, shingle = single_shingles(chunk)
+            order = np.lexsort((shingle, frequencies[(shingle % np.uint64(SLOTS)).astype(np.int64)], text))
+            text, shingle = text[order], shingle[order]
+            ends = np.cumsum(np.bincount(text, minlength=chunk.rows.num_rows))
+            size = np.diff(ends, prepend=0)[text]
+            most = np.floor((ends[text] - np.arange(len(text))) * (1 + at_least) / at_least - size + 1e-6).astype(np.int64)
+            first = most >= at_least * size - 1e-6
+            rows = chunk.rows.select(["key", "root"]).take(pa.array(text[first]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, *(pa.array(x[first]) for x in (shingle.view(np.int64), size, most))],
+                                             ["key", "root", "shingle", "size", "most"])
+
+    schema = texts.select("key", "root", F.lit(0).cast("long").alias("shingle"), F.lit(0).cast("long").alias("size"),
+                          F.lit(0).cast("long").alias("most")).schema
+    return texts.select("key", "root", "text").mapInArrow(cut, schema)
+
+
+def likely_pairs(texts: DataFrame, at_least: float) -> DataFrame:
+    """Pairs of keys (``a``, ``b``) with different roots, among them all whose texts reach the similarity.
+
+    In each group of texts that a shingle brings together, those of the most frequent root are only paired
+    with the others. So copies that are linked already cost no pairs.
+    """
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size.cast("double")) / math.log(SIZE_STEP))
+
+    rows = keep_table(first_shingles(texts, at_least), "shingles")
+    mixed = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rows = rows.join(mixed.select("shingle"), "shingle")
+    size, most = F.col("size"), F.col("most")
+    largest, smallest = F.floor(size / at_least + 1e-6), F.greatest(F.ceil(size * at_least - 1e-6), F.lit(1))
+    as_smaller = rows.where("most >= size").select("*", F.lit(True).alias("smaller"), step(size).alias("low"), F.explode(
+        F.sequence(step(size), step(F.least(most, largest)))).alias("high"))
+    as_larger = rows.where(most >= smallest).select("*", F.lit(False).alias("smaller"), F.explode(
+        F.sequence(step(smallest), step(F.least(most, size)))).alias("low"), step(size).alias("high"))
+    group = ["shingle", "low", "high"]
+    rows = keep_table(as_smaller.unionByName(as_larger), "shingles")
+    roots = rows.groupBy(*group, "root").agg(F.count("*").alias("n")).groupBy(group).agg(
+        F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots")).where("roots > 1")
+    rows = rows.join(roots.select(*group, F.col("top.root").alias("top")), group).withColumn("main", F.col("root") == F.col("top"))
+    one = rows.where("smaller").select(*group, F.explode(F.when(F.col("main"), F.array(F.lit(False))).otherwise(
+        F.array(F.lit(False), F.lit(True)))).alias("main"), F.struct("key", "root", "size", "most").alias("x"))
+    other = rows.where("not smaller").select(*group, "main", F.struct("key", "root", "size", "most").alias("y"))
+    return one.join(other, [*group, "main"]).where("x.root <> y.root and x.size <= y.most and y.size <= x.most").select(
+        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
 def link_texts(signed: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     """``node`` and ``root`` of all texts (``key``, ``bands``) that links of the similarity connect."""
     rows = signed.select("key", F.explode("bands").alias("band"))
@@ -139,12 +226,16 @@ def link_texts(signed: DataFrame, texts: DataFrame, at_least: float) -> DataFram
                                                          F.greatest("key", "top.place.key").alias("b")).distinct()
         new = similar_pairs(pairs, texts, at_least)
         links = keep_table(new if links is None else links.unionByName(new), "near")
-        roots = connected_components(links)
+        members = members.where("place < top.place")
         before, found = found, links.count()
         if found == before:
-            return roots
-        members = members.where("place < top.place").select("band", "key", "place").join(
-            roots, F.col("key") == F.col("node"), "left").select("band", "key", "place", F.coalesce("root", "key").alias("root"))
+            break
+        members = members.select("band", "key", "place").join(connected_components(links), F.col("key") == F.col("node"), "left").select(
+            "band", "key", "place", F.coalesce("root", "key").alias("root"))
+    apart = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = members.join(apart, "band", "left_semi").select("key", "root").distinct()
+    pairs = likely_pairs(keep_table(texts.join(apart, "key"), "apart"), at_least)
+    return connected_components(links.unionByName(similar_pairs(pairs, texts, at_least)))
 
 
 def _text_key(id: str, text: str) -> Column:

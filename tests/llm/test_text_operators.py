@@ -239,6 +239,14 @@ def test_main_text_leaves_out_what_stands_beside():
     assert [main_text.main_text(x) for x in (None, "", "<p></p>", "plain &eacute;", "</div></p>")] == ["", "", "", "plain é", ""]
 
 
+def test_main_text_keeps_all_parts_of_the_content():
+    first, second = ([f"{sentence(i, 30)}." for i in x] for x in ((30, 31, 32), (33, 34)))
+    one, two = ("".join(f"<p>{x}</p>" for x in part) for part in (first, second))
+    whole = "\n\n".join(["Title", *first, *second])
+    assert main_text.main_text(f"<body><h1>Title</h1><div>{one}</div><div>{two}</div></body>") == whole
+    assert main_text.main_text(f"<body><main><h1>Title</h1><article>{one}</article><article>{two}</article></main></body>") == whole
+
+
 def test_urls_follow_the_longest_listed_rule(spark):
     urls = {None: ("", "", None), "no scheme": ("", "", None), "http://A.Example.NET/en/x?q=/de/": ("a.example.net", "/en/x", "example.net/en/"),
             "http://a.example.net/EN/": ("a.example.net", "/EN/", "net/"), "x://badexample.com/de/": ("badexample.com", "/de/", None),

@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 Every node of a page's tree has a density: its characters for each tag, less where they stand in links.
-The node whose children have the largest sum of densities holds the content. From there the selection
-grows towards the body, as far as a node is at least as dense as the whole body.
+The node whose children have the largest sum of densities holds the content. If it lies in an article, all
+articles at least as dense as the whole body are kept; otherwise all parts of the page that are so dense.
+Headings stay with the part that follows them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "b
                  "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 _KEPT = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 
 class Node:
     __slots__ = ("tag", "parent", "content", "chars", "tags", "linked", "links", "density", "total")
@@ -144,6 +147,48 @@ def _blocks(node: Node) -> list[str]:
     return [*blocks, *filter(None, [" ".join("".join(line).split())])]
 
 
+def _dense_parts(body: Node, least: float, best: Node, articles: bool) -> list[Node]:
+    """The largest parts below the body with a density of at least ``least``, in page order, and the headings before
+    them. With ``articles``, only articles count. The best node is always in one of them."""
+    holders, node = set(), best
+    while node:
+        holders.add(node)
+        node = node.parent
+    if not articles and (best is body or body not in holders):
+        return [body]
+    found, todo = [], [body]
+    while todo:
+        node = todo.pop()
+        whole = node.tag == "article" if articles else node is not body
+        if whole and (node.density >= least or node in holders and (articles or node is best)) or node.tag in _HEADINGS:
+            found.append(node)
+        elif articles:
+            todo += [x for x in reversed(node.content) if isinstance(x, Node)]
+        elif node.tag != "":
+            todo += reversed(_parts(node, holders))
+    last = max(i for i, x in enumerate(found) if x.tag not in _HEADINGS or x in holders)
+    return found[:last + 1]
+
+
+def _parts(node: Node, apart: set[Node]) -> list[Node]:
+    """A node's blocks, and each run of text and inline elements between them as a nameless node."""
+    parts = []
+    for part in node.content:
+        if isinstance(part, Node) and (part.tag not in _INLINE or part in apart):
+            parts.append(part)
+            continue
+        if not parts or parts[-1].tag:
+            parts.append(Node("", node))
+        run = parts[-1]
+        run.content.append(part)
+        if isinstance(part, str):
+            run.chars += len("".join(part.split()))
+        else:
+            run.chars, run.tags, run.linked = run.chars + part.chars, run.tags + part.tags + 1, run.linked + part.linked
+        run.density = (run.chars - run.linked) / max(run.tags, 1)
+    return parts
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by two line ends; empty for an empty page or one without text."""
     if not page:
@@ -154,12 +199,10 @@ def main_text(page: str | None) -> str:
     if not best.total:  # text without markup
         return "\n\n".join(_blocks(root))
     body = next((n for n in nodes if n.tag == "body"), root)
-    chosen, node = best, best
-    while node and node is not body:
-        if node.tag == "article" or node.density >= body.density and chosen.tag != "article":
-            chosen = node
-        node = node.parent
-    return "\n\n".join(_blocks(chosen))
+    up = best
+    while up and up.tag != "article":
+        up = up.parent
+    return "\n\n".join(text for part in _dense_parts(body, body.density, best, up is not None) for text in _blocks(part))
 
 
 def extract_main_text(df: DataFrame, html_column: str = "html") -> DataFrame:

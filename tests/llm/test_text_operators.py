@@ -247,6 +247,14 @@ def test_main_text_keeps_all_parts_of_the_content():
     assert main_text.main_text(f"<body><main><h1>Title</h1><article>{one}</article><article>{two}</article></main></body>") == whole
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "no-sidebar", "post social-policy"])
+def test_main_text_stays_whatever_the_element_around_it_is_called(name):
+    text = sentence(40, 60)
+    for page in (f"<div class='{name}'><p>{text}</p></div>", f"<div class='{name}'><article><p>{text}</p></article></div>",
+                 f"<main><div class='{name}'><p>{text}</p></div></main>"):
+        assert main_text.main_text(f"<body>{page}<div class=ad>buy</div></body>") == text
+
+
 def test_urls_follow_the_longest_listed_rule(spark):
     urls = {None: ("", "", None), "no scheme": ("", "", None), "http://A.Example.NET/en/x?q=/de/": ("a.example.net", "/en/x", "example.net/en/"),
             "http://a.example.net/EN/": ("a.example.net", "/EN/", "net/"), "x://badexample.com/de/": ("badexample.com", "/de/", None),

@@ -20,6 +20,8 @@ from tillwise.llm.textarrays import Chunk, add_columns, documents
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                      r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
+#: Names that say how a page is laid out, not what an element holds.
+_LAYOUT = re.compile(r"(?<!\S)(?:with|without|has|no)-\S+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -39,12 +41,13 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "linked", "links", "density", "total")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "linked", "links", "density", "total", "named")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.content = tag, parent, []
         self.chars = self.tags = self.linked = self.links = 0
         self.density = self.total = 0.0
+        self.named = False
 
 
 def _beside(tag: str, attributes: str, inside: Node) -> bool:
@@ -55,10 +58,15 @@ def _beside(tag: str, attributes: str, inside: Node) -> bool:
         while inside and inside.tag not in ("article", "main"):
             inside = inside.parent
         return inside is None
+    return False
+
+
+def _named_beside(tag: str, attributes: str) -> bool:
+    """Whether an element's class, id or role names something beside the article."""
     if tag in _KEPT or "=" not in attributes:
         return False
     names = " ".join(map("".join, _NAMES.findall(attributes))).lower()
-    return not _BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return not _BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names)))
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -95,13 +103,45 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 skipped = child if tag not in _VOID else None
                 node.content.append("\n" if tag in _INLINE else Node("hr", node))
             else:
+                child.named = _named_beside(tag, attributes)
                 node.content.append(child)
                 nodes.append(child)
         if tag not in _VOID:
             node = child
     if not skipped:
         node.content.append(html.unescape(page[at:]))
-    return root, nodes
+    return root, _without_named(nodes)
+
+
+def _without_named(nodes: list[Node]) -> list[Node]:
+    """Drop the elements that are named as beside the article, but for those that hold it: the page's only article,
+    or most of the text outside links of the article or page around them."""
+    if not any(node.named for node in nodes):
+        return nodes
+    plain, holds, frame, within = {}, set(), {}, set()
+    for node in reversed(nodes):
+        plain[node] = 0 if node.tag == "a" else sum(len("".join(x.split())) if isinstance(x, str) else plain.get(x, 0) for x in node.content)
+        if node.tag in ("article", "main") or node in holds:
+            holds.add(node.parent)
+    for node in nodes:
+        up = node.parent
+        frame[node] = up if up is None or up.tag in ("article", "main") else frame[up] or nodes[0]
+        if node.named or up in within:
+            within.add(node)
+    outside = any(node.tag in ("article", "main") and node not in within for node in nodes)
+    kept, gone = [], set()
+    for node in nodes:
+        around = frame[node]
+        if node.parent in gone:
+            gone.add(node)
+        elif node.named and not ((around.tag in ("article", "main") or not outside) and (
+                2 * plain[node] > plain[around] or node in holds and not outside)):
+            gone.add(node)
+            at = next(i for i, x in enumerate(node.parent.content) if x is node)
+            node.parent.content[at] = "\n" if node.tag in _INLINE else Node("hr", node.parent)
+        else:
+            kept.append(node)
+    return kept
 
 
 def _measure(nodes: list[Node]) -> None:

@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: Columns are counted in so many slots, to tell common ones from rare ones. Whatever is counted together only
 #: changes the order of columns, which any two rows share.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 #: The product of a cell is added up in so many blocks of columns.
 COLUMN_BLOCKS = 8
 #: Rows of a column that one task pairs with others.
@@ -70,9 +70,9 @@ def column_counts(df: DataFrame, text: str, size: int) -> np.ndarray:
     return total
 
 
-def incidence_rows(df: DataFrame, text: str, size: int) -> DataFrame:
-    """Add to each row ``columns``, its shingles with the rarest first, ``key``, which equal sets share, and ``common``, how
-    frequent its shingles are on average."""
+def first_columns(df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Add to each row ``n_shingles``, ``key``, which equal sets share, ``common``, how frequent its shingles are on average,
+    and ``first``: so many of its rarest columns that any similar row has one of them among its own first ones."""
     counts = column_counts(df, text, size)
 
     def rows(chunk: Chunk):
@@ -81,49 +81,48 @@ def incidence_rows(df: DataFrame, text: str, size: int) -> DataFrame:
         frequency = counts[_slots(hashes)]
         order = np.lexsort((hashes, frequency, owner))
         ends = np.searchsorted(owner, np.arange(texts + 1))
+        n = np.diff(ends)
         sums = [np.concatenate([[0], np.cumsum(x, dtype=x.dtype)]) for x in (
             mix(hashes), mix(hashes ^ np.uint64(0x9E3779B97F4A7C15)), np.log1p(frequency))]
         *key, common = (x[ends[1:]] - x[ends[:-1]] for x in sums)
-        keys = np.column_stack(key).view("S16").ravel() if texts else []
-        keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), texts, [None, pa.py_buffer(np.ascontiguousarray(keys))])
-        return (pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[order].view(np.int64))), keys.cast(pa.binary()),
-                pa.array(common / np.maximum(np.diff(ends), 1)))
-
-    return add_columns(df, text, "columns array<long>, key binary, common double", rows)
-
-
-def reaches(a: pa.ListArray, b: pa.ListArray, percent: int, blocks: int = COLUMN_BLOCKS) -> np.ndarray:
-    """Whether 100 * shared >= percent * united columns, for each pair of rows. The shared ones are added up block by block;
-    a pair leaves once it can't get there."""
-    ends = [np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy())]) for x in (a, b)]
-    values = [x.flatten().to_numpy().view(np.uint64) for x in (a, b)]
-    sizes = [np.diff(e) for e in ends]
-    pair = [np.repeat(np.arange(len(a)), s) for s in sizes]
-    block = [(mix(v.copy()) % np.uint64(blocks)).astype(np.int64) for v in values]
-    left = [np.bincount(p * blocks + k, minlength=len(a) * blocks).reshape(-1, blocks) for p, k in zip(pair, block)]
-    need = -(-percent * (sizes[0] + sizes[1]) // (100 + percent))  # shared columns that the sizes ask for
-    shared, alive = np.zeros(len(a), dtype=np.int64), np.ones(len(a), dtype=bool)
+        keys = pa.array([x.tobytes() for x in np.column_stack(key)], pa.binary())
+        length = np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
+        kept = order[np.arange(len(owner)) - ends[owner] < length[owner]]
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(hashes[kept].view(np.int64)))
+        return pa.array(n), keys, pa.array(common / np.maximum(n, 1)), lists
+
+    return add_columns(df, text, "n_shingles long, key binary, common double, first array<long>", rows)
+
+
+def reaches(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], pairs: int, percent: int,
+            blocks: int = COLUMN_BLOCKS) -> np.ndarray:
+    """Whether 100 * shared >= percent * united columns, for each pair of rows, given as (pair, column) of both sides. The shared
+    columns are added up block by block, and a pair leaves once it can't get there."""
+    block = [(mix(column.copy()) % np.uint64(blocks)).astype(np.int64) for _, column in (a, b)]
+    left = [np.bincount(pair * blocks + k, minlength=pairs * blocks).reshape(-1, blocks) for (pair, _), k in zip((a, b), block)]
+    need = -(-percent * sum(x.sum(axis=1) for x in left) // (100 + percent))  # shared columns that the sizes ask for
+    shared, alive = np.zeros(pairs, dtype=np.int64), np.ones(pairs, dtype=bool)
     for k in range(blocks):
         alive &= shared + np.minimum(*[x[:, k:].sum(axis=1) for x in left]) >= need
-        of_block = [(g == k) & alive[p] for g, p in zip(block, pair)]
-        keys = np.concatenate([v[o] ^ mix(p[o].astype(np.uint64) + np.uint64(1)) for v, o, p in zip(values, of_block, pair)])
-        owner = np.concatenate([p[o] for o, p in zip(of_block, pair)])
-        order = np.argsort(keys)
-        twice = order[1:][keys[order][1:] == keys[order][:-1]]
-        shared += np.bincount(owner[twice], minlength=len(a))
+        cells = [(pair[own], column[own]) for (pair, column), g in zip((a, b), block) for own in [(g == k) & alive[pair]]]
+        pair, column = map(np.concatenate, zip(*cells))
+        order = np.lexsort((column, pair))
+        pair, column = pair[order], column[order]
+        shared += np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (column[1:] == column[:-1])], minlength=pairs)
     return alive & (shared >= need) & (shared > 0)
 
 
-def similar_cells(cells: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Those cells (keys ``a``, ``b``) whose rows are similar."""
+def similar_cells(cells: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The keys (``a``, ``b``) of those cells (``row_a``, ``row_b``) whose texts are similar."""
     def compare(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                yield part.select(["a", "b"]).filter(pa.array(reaches(part.column("of_a"), part.column("of_b"), percent)))
+        for chunk in chunks(batches, lambda b: b.column("text_a")):
+            (other,) = chunks([chunk.rows], lambda b: b.column("text_b"), max_bytes=1 << 62)
+            near = reaches(shingle_sets(chunk, size), shingle_sets(other, size), chunk.rows.num_rows, percent)
+            yield chunk.rows.select(["a", "b"]).filter(pa.array(near))
 
-    sides = [rows.select(F.col("key").alias(x), F.col("columns").alias(f"of_{x}")) for x in "ab"]
-    return cells.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
+    sides = [texts.select(F.col("row").alias(f"row_{x}"), F.col("key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
+    return cells.join(sides[0], "row_a").join(sides[1], "row_b").select("a", "b", "text_a", "text_b").mapInArrow(
+        compare, "a binary, b binary")
 
 
 def _fitting(a: str, b: str, percent: int):
@@ -138,37 +137,41 @@ def cells_apart(met: DataFrame, percent: int) -> DataFrame:
         F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots"), F.sum("n").alias("rows")).where("roots > 1")
     rows = met.join(roots.select("column", "top.root", F.ceil(F.col("rows") / CROWD).cast("int").alias("deals")).withColumnRenamed(
         "root", "top"), "column").withColumn("main", F.col("root") == F.col("top"))
-    row = F.struct("key", "root", "size")
-    one = rows.select("column", row.alias("x"), "main", F.pmod(F.xxhash64("key"), "deals").cast("int").alias("deal"))
+    row = F.struct("row", "root", "size")
+    one = rows.select("column", row.alias("x"), "main", F.pmod(F.xxhash64("row"), "deals").cast("int").alias("deal"))
     other = rows.where("not main").select("column", row.alias("y"), F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"))
     return one.join(other, ["column", "deal"]).where(
-        (F.col("x.root") != F.col("y.root")) & (F.col("main") | (F.col("x.key") < F.col("y.key"))) & _fitting("x.size", "y.size", percent)
-    ).select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-
-
-def link_rows(rows: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``root`` of all keys that similarities connect with others."""
-    size = F.size("columns")
-    shortest = size - F.ceil(size * percent / 100).cast("int") + 1  # two similar rows share one of so many first columns
-    first = rows.select("key", size.alias("size"), "common", F.explode(F.slice("columns", 1, shortest)).alias("column"))
-    shared = first.groupBy("column").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    met = keep_table(first.join(shared.select("column"), "column", "left_semi").distinct().withColumn("root", F.col("key")), "columns")
-    rows = keep_table(rows.select("key", "columns").join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "rows")
+        (F.col("x.root") != F.col("y.root")) & (F.col("main") | (F.col("x.row") < F.col("y.row"))) & _fitting("x.size", "y.size", percent)
+    ).select(F.least("x.row", "y.row").alias("row_a"), F.greatest("x.row", "y.row").alias("row_b")).distinct()
+
+
+def link_rows(rows: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all keys that similarities connect with others. ``rows`` are those of :func:`first_columns`, and
+    ``source`` has their texts by ``id`` and ``hash``."""
+    row = F.xxhash64("key").alias("row")  # short, to meet by; keys themselves are linked
+    first = rows.select(row, F.explode("first").alias("column"))
+    shared = first.groupBy("column").agg(F.count("*").alias("n")).where("n > 1").select("column")
+    met = keep_table(first.join(shared, "column", "left_semi").distinct(), "columns")
+    sets = keep_table(rows.groupBy("key").agg(F.min(F.struct("id", "hash")).alias("of"), F.first("common").alias("common"), F.first("n_shingles").alias(
+        "size")).withColumn("row", row).join(met.select("row").distinct(), "row", "left_semi"), "sets")
+    texts = keep_table(source.join(sets.select("row", "key", "of"), F.col("id").eqNullSafe(F.col("of.id")) & (
+        F.col("hash") == F.col("of.hash"))).select("row", "key", "text").dropDuplicates(["key"]), "texts")
+    met = met.join(sets.select("row", "common", "size"), "row").withColumn("root", F.col("row"))
     links = []
     while True:
-        leaders = met.groupBy("column").agg(F.max(F.struct("common", "key", "root", "size")).alias("top"), F.min("root").alias("low"),
+        met = keep_table(met, "columns")
+        leaders = met.groupBy("column").agg(F.max(F.struct("common", "row", "root", "size")).alias("top"), F.min("root").alias("low"),
                                             F.max("root").alias("high")).where("low <> high")
         cells = met.join(leaders.select("column", "top"), "column").where(
             (F.col("root") != F.col("top.root")) & _fitting("size", "top.size", percent)).select(
-            F.least("key", "top.key").alias("a"), F.greatest("key", "top.key").alias("b")).distinct()
-        new = keep_table(similar_cells(cells, rows, percent), "links")
+            F.least("row", "top.row").alias("row_a"), F.greatest("row", "top.row").alias("row_b")).distinct()
+        new = keep_table(similar_cells(cells, texts, size, percent), "links")
         if new.isEmpty():
             break
         links.append(new)
-        linked = connected_components(_together(links))
-        met = keep_table(met.drop("root").join(linked, F.col("key") == F.col("node"), "left").select(
-            "column", "key", "size", "common", F.coalesce("root", "key").alias("root")), "columns")
-    links.append(similar_cells(cells_apart(met, percent), rows, percent))
+        linked = connected_components(_together(links)).select(F.xxhash64("node").alias("row"), F.xxhash64("root").alias("into"))
+        met = met.join(linked, "row", "left").select("column", "row", "size", "common", F.coalesce("into", "root").alias("root"))
+    links.append(similar_cells(cells_apart(met, percent), texts, size, percent))
     return connected_components(_together(links))
 
 
@@ -186,10 +189,10 @@ def linked_texts(df: DataFrame, id: str = "doc_id", text: str = "text", size: in
     has, and ``component_id`` is the smallest id that links lead to. Texts that are null or without words have no
     shingles and are linked with nothing, not even with each other; repeated rows are linked like other equal texts.
     """
-    rows = keep_table(incidence_rows(df.select(F.col(id).alias("id"), F.col(text).alias("text")), "text", size).select(
-        "id", "key", "common", "columns", F.size("columns").cast("long").alias("n_shingles")), "rows")
+    source = df.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    rows = keep_table(first_columns(source, "text", size, percent).drop("text"), "rows")
     filled = rows.where("n_shingles > 0")
-    roots = link_rows(filled, percent)
+    roots = link_rows(filled, source, size, percent)
     named = keep_table(filled.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).join(
         roots, F.col("key") == F.col("node"), "left").select("key", "first", "n", F.coalesce("root", "key").alias("root")), "components")
     classes = named.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n"))

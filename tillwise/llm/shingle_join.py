@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
-from tillwise.llm.textarrays import NOT_SPACE, Chunk, add_columns, chunks, documents, keep_table, mix, span_hashes, windows
+from tillwise.llm.textarrays import NOT_SPACE, Chunk, add_columns, chunks, documents, keep_buckets, keep_table, mix, span_hashes, windows
 from tillwise.llm.vectors import join_totals
 
 SHINGLE_WORDS = 5
@@ -112,17 +112,23 @@ def reaches(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return alive & (shared >= need) & (shared > 0)
 
 
-def similar_cells(cells: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The keys (``a``, ``b``) of those cells (``row_a``, ``row_b``) whose texts are similar."""
+def similar_cells(cells: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The keys (``a``, ``b``) of those cells (``row_a``, ``row_b``) whose texts are similar. ``texts`` stay in their buckets; only
+    the texts of cells move. A row in many cells (``row_b``) is dealt to several tasks."""
     def compare(batches):
         for chunk in chunks(batches, lambda b: b.column("text_a")):
             (other,) = chunks([chunk.rows], lambda b: b.column("text_b"), max_bytes=1 << 62)
             near = reaches(shingle_sets(chunk, size), shingle_sets(other, size), chunk.rows.num_rows, percent)
             yield chunk.rows.select(["a", "b"]).filter(pa.array(near))
 
-    sides = [texts.select(F.col("row").alias(f"row_{x}"), F.col("key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-    return cells.join(sides[0], "row_a").join(sides[1], "row_b").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare, "a binary, b binary")
+    place_a, place_b = (sets.select(F.col("row").alias(f"row_{x}"), F.col("place").alias(f"place_{x}")) for x in "ab")
+    cells = keep_table(cells.join(place_a, "row_a").join(place_b, "row_b").select("place_a", "place_b"), "cells")
+    deals = cells.groupBy("place_b").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("deals"))
+    dealt = cells.join(deals, "place_b").select("place_a", "place_b", F.pmod(F.xxhash64("place_a"), "deals").cast("int").alias("deal"))
+    text_a, text_b = (texts.select(F.col("place").alias(f"place_{x}"), F.col("key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    one = text_a.join(dealt, "place_a").drop("place_a")
+    other = text_b.join(deals, "place_b").withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("deals") - 1))).drop("deals")
+    return one.join(other, ["place_b", "deal"]).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
 def _fitting(a: str, b: str, percent: int):
@@ -147,31 +153,30 @@ def cells_apart(met: DataFrame, percent: int) -> DataFrame:
 
 def link_rows(rows: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of all keys that similarities connect with others. ``rows`` are those of :func:`first_columns`, and
-    ``source`` has their texts by ``id`` and ``hash``."""
+    ``source`` has their texts by ``place``."""
     row = F.xxhash64("key").alias("row")  # short, to meet by; keys themselves are linked
     first = rows.select(row, F.explode("first").alias("column"))
     shared = first.groupBy("column").agg(F.count("*").alias("n")).where("n > 1").select("column")
     met = keep_table(first.join(shared, "column", "left_semi").distinct(), "columns")
-    sets = keep_table(rows.groupBy("key").agg(F.min(F.struct("id", "hash")).alias("of"), F.first("common").alias("common"), F.first("n_shingles").alias(
+    sets = keep_table(rows.groupBy("key").agg(F.min("place").alias("place"), F.first("common").alias("common"), F.first("n_shingles").alias(
         "size")).withColumn("row", row).join(met.select("row").distinct(), "row", "left_semi"), "sets")
-    texts = keep_table(source.join(sets.select("row", "key", "of"), F.col("id").eqNullSafe(F.col("of.id")) & (
-        F.col("hash") == F.col("of.hash"))).select("row", "key", "text").dropDuplicates(["key"]), "texts")
+    texts = keep_buckets(source.select("place", "text").join(sets.select("place", "key"), "place").dropDuplicates(["place", "key"]), "place", "texts")
     met = met.join(sets.select("row", "common", "size"), "row").withColumn("root", F.col("row"))
     links = []
     while True:
-        met = keep_table(met, "columns")
         leaders = met.groupBy("column").agg(F.max(F.struct("common", "row", "root", "size")).alias("top"), F.min("root").alias("low"),
-                                            F.max("root").alias("high")).where("low <> high")
-        cells = met.join(leaders.select("column", "top"), "column").where(
-            (F.col("root") != F.col("top.root")) & _fitting("size", "top.size", percent)).select(
-            F.least("row", "top.row").alias("row_a"), F.greatest("row", "top.row").alias("row_b")).distinct()
-        new = keep_table(similar_cells(cells, texts, size, percent), "links")
+                                            F.max("root").alias("high")).where("low <> high").select("column", "top")
+        met = keep_table(met.join(leaders, "column"), "columns")  # columns whose rows are all linked need no more work
+        cells = met.where((F.col("root") != F.col("top.root")) & _fitting("size", "top.size", percent)).select(
+            F.col("row").alias("row_a"), F.col("top.row").alias("row_b")).distinct()
+        met = met.drop("top")
+        new = keep_table(similar_cells(cells, sets, texts, size, percent), "links")
         if new.isEmpty():
             break
         links.append(new)
         linked = connected_components(_together(links)).select(F.xxhash64("node").alias("row"), F.xxhash64("root").alias("into"))
         met = met.join(linked, "row", "left").select("column", "row", "size", "common", F.coalesce("into", "root").alias("root"))
-    links.append(similar_cells(cells_apart(met, percent), texts, size, percent))
+    links.append(similar_cells(cells_apart(met, percent), sets, texts, size, percent))
     return connected_components(_together(links))
 
 
@@ -189,7 +194,7 @@ def linked_texts(df: DataFrame, id: str = "doc_id", text: str = "text", size: in
     has, and ``component_id`` is the smallest id that links lead to. Texts that are null or without words have no
     shingles and are linked with nothing, not even with each other; repeated rows are linked like other equal texts.
     """
-    source = df.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
+    source = df.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(id, text).alias("place"))
     rows = keep_table(first_columns(source, "text", size, percent).drop("text"), "rows")
     filled = rows.where("n_shingles > 0")
     roots = link_rows(filled, source, size, percent)

@@ -8,6 +8,7 @@ equal word sequences have equal hashes in every task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -167,6 +168,16 @@ def keep_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_buckets(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """As :func:`keep_table`, in buckets by ``key``: joins on it don't move the table's rows again."""
+    spark, name = df.sparkSession, f"{purpose}_{uuid.uuid4().hex}"
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", scratch_path(spark, purpose)).saveAsTable(name)
+    table = spark.table(name)
+    table.schema  # resolved before the name goes; the files stay
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

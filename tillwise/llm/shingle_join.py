@@ -131,9 +131,12 @@ def similar_cells(cells: DataFrame, sets: DataFrame, texts: DataFrame, size: int
     return one.join(other, ["place_b", "deal"]).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
-def _fitting(a: str, b: str, percent: int):
-    """Whether rows of these sizes can be similar at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _can_reach(a: str, b: str, percent: int):
+    """Whether two rows (each with its ``size`` and the column's position ``at`` in the common order) can be similar if this column
+    is the first that both have: then all that they share is from here on, and their sizes say how much it must be."""
+    size_a, size_b, at_a, at_b = (F.col(f"{x}{name}") for name in ("size", "at") for x in (a, b))
+    need = F.ceil((size_a + size_b) * percent / (100 + percent))
+    return (at_a + need <= size_a) & (at_b + need <= size_b)
 
 
 def cells_apart(met: DataFrame, percent: int) -> DataFrame:
@@ -143,11 +146,11 @@ def cells_apart(met: DataFrame, percent: int) -> DataFrame:
         F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots"), F.sum("n").alias("rows")).where("roots > 1")
     rows = met.join(roots.select("column", "top.root", F.ceil(F.col("rows") / CROWD).cast("int").alias("deals")).withColumnRenamed(
         "root", "top"), "column").withColumn("main", F.col("root") == F.col("top"))
-    row = F.struct("row", "root", "size")
+    row = F.struct("row", "root", "size", "at")
     one = rows.select("column", row.alias("x"), "main", F.pmod(F.xxhash64("row"), "deals").cast("int").alias("deal"))
     other = rows.where("not main").select("column", row.alias("y"), F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"))
     return one.join(other, ["column", "deal"]).where(
-        (F.col("x.root") != F.col("y.root")) & (F.col("main") | (F.col("x.row") < F.col("y.row"))) & _fitting("x.size", "y.size", percent)
+        (F.col("x.root") != F.col("y.root")) & (F.col("main") | (F.col("x.row") < F.col("y.row"))) & _can_reach("x.", "y.", percent)
     ).select(F.least("x.row", "y.row").alias("row_a"), F.greatest("x.row", "y.row").alias("row_b")).distinct()
 
 
@@ -155,7 +158,7 @@ def link_rows(rows: DataFrame, source: DataFrame, size: int, percent: int) -> Da
     """``node`` and ``root`` of all keys that similarities connect with others. ``rows`` are those of :func:`first_columns`, and
     ``source`` has their texts by ``place``."""
     row = F.xxhash64("key").alias("row")  # short, to meet by; keys themselves are linked
-    first = rows.select(row, F.explode("first").alias("column"))
+    first = rows.select(row, F.posexplode("first").alias("at", "column"))
     shared = first.groupBy("column").agg(F.count("*").alias("n")).where("n > 1").select("column")
     met = keep_table(first.join(shared, "column", "left_semi").distinct(), "columns")
     sets = keep_table(rows.groupBy("key").agg(F.min("place").alias("place"), F.first("common").alias("common"), F.first("n_shingles").alias(
@@ -164,10 +167,10 @@ def link_rows(rows: DataFrame, source: DataFrame, size: int, percent: int) -> Da
     met = met.join(sets.select("row", "common", "size"), "row").withColumn("root", F.col("row"))
     links = []
     while True:
-        leaders = met.groupBy("column").agg(F.max(F.struct("common", "row", "root", "size")).alias("top"), F.min("root").alias("low"),
+        leaders = met.groupBy("column").agg(F.max(F.struct("common", "row", "root", "size", "at")).alias("top"), F.min("root").alias("low"),
                                             F.max("root").alias("high")).where("low <> high").select("column", "top")
         met = keep_table(met.join(leaders, "column"), "columns")  # columns whose rows are all linked need no more work
-        cells = met.where((F.col("root") != F.col("top.root")) & _fitting("size", "top.size", percent)).select(
+        cells = met.where((F.col("root") != F.col("top.root")) & _can_reach("", "top.", percent)).select(
             F.col("row").alias("row_a"), F.col("top.row").alias("row_b")).distinct()
         met = met.drop("top")
         new = keep_table(similar_cells(cells, sets, texts, size, percent), "links")
@@ -175,7 +178,7 @@ def link_rows(rows: DataFrame, source: DataFrame, size: int, percent: int) -> Da
             break
         links.append(new)
         linked = connected_components(_together(links)).select(F.xxhash64("node").alias("row"), F.xxhash64("root").alias("into"))
-        met = met.join(linked, "row", "left").select("column", "row", "size", "common", F.coalesce("into", "root").alias("root"))
+        met = met.join(linked, "row", "left").select("column", "at", "row", "size", "common", F.coalesce("into", "root").alias("root"))
     links.append(similar_cells(cells_apart(met, percent), sets, texts, size, percent))
     return connected_components(_together(links))
 

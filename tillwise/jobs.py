@@ -392,6 +392,11 @@ def stream_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
                                              scratch_path(spark, "stream_sales_reports"), FEED_AS_OF)
 
 
+def stream_period_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_sales.stream_period_reports(spark, load_tables(spark, folder), folder,
+                                              scratch_path(spark, "stream_period_reports"), FEED_AS_OF)
+
+
 def stream_post_sales(spark: SparkSession, folder: str) -> DataFrame:
     return stream_sales.stream_post_sales(spark, load_tables(spark, folder), folder,
                                           scratch_path(spark, "stream_post_sales"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.columns import cast_to
 from tillwise.operators import browse, changes, exports, inventory, ledger, posting, reports, sales, sketches, users
-from tillwise.plans import bundles, feed
+from tillwise.plans import bundles, feed, nightly
 from tillwise.session import scratch_path
 from tillwise.sources.tables import load_tables
 from tillwise.streaming import changes as stream_changes
@@ -251,6 +251,11 @@ def post_sale_documents(spark: SparkSession, folder: str) -> DataFrame:
     return posting.post_sale_documents(load_tables(spark, folder))
 
 
+def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Post the waiting sales and stock counts and update their reports, published below spark.checkpoint.dir."""
+    return nightly.nightly_run(load_tables(spark, folder), scratch_path(spark, "nightly_run"), "night", FEED_AS_OF)
+
+
 # Catalogue, settings, sales and notification requests ---------------------------------
 
 def validate_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import with_scalars
 from tillwise.functions.dates import ntz_micros
+from tillwise.session import cut_lineage
 
 SLICE_MICROS = 3_600_000_000
 _SLICE, _IS_ROW = "_slice", "_is_row"
@@ -59,6 +61,17 @@ def running_sums(df: DataFrame, key: str, order: list[str], sums: dict, exclusiv
     return run.where(_IS_ROW).drop(_SLICE, _IS_ROW, *values)
 
 
+def numbered(df: DataFrame, out: str, after: DataFrame) -> DataFrame:
+    """Number the rows from 1 on, continuing ``after`` (one row, one column; NULL counts as 0). Each partition is
+    numbered on its own, from where the ones before it end; ``df`` is written once, so that its rows stay where they are."""
+    kept = cut_lineage(df).withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
+    before = kept.groupBy("_part").agg(F.count("*").alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    last = F.coalesce(F.col(after.columns[0]), F.lit(0))
+    return with_scalars(kept.join(F.broadcast(before), "_part"), after).withColumn(
+        out, last + F.col("_before") + F.col("_row") + 1).select(*[c for c in df.columns if c != out], out)
+
+
 def previous_value(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
     """``value`` of the previous row of the same key in ``order`` (NULL for the first)."""
     x = df.withColumns({_SLICE: _slice_number(df, order[0]), "_v": F.col(value)})

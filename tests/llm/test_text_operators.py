@@ -6,8 +6,10 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -255,6 +257,37 @@ def test_main_text_stays_whatever_the_element_around_it_is_called(name):
         assert main_text.main_text(f"<body>{page}<div class=ad>buy</div></body>") == text
 
 
+PARAGRAPH = "<p>" + "Plain words of a paragraph follow here. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize("page, kept", [
+    (f"<body><title-bar></title-bar><article>{PARAGRAPH}</article>", 1),
+    (f"<body><svg-icon></svg-icon>{PARAGRAPH}{PARAGRAPH}", 2), (f"<body><svg/>{PARAGRAPH}<script src=x />{PARAGRAPH}", 2),
+    (f"<body><p title=it's>short {PARAGRAPH}<p>don't</p>{PARAGRAPH}", ["short", 1, "don't", 1]),
+    (f"<body><div>{PARAGRAPH * 3}</div><p>Short end.</p>", [3, "Short end."]),
+    (f"<body><div>{PARAGRAPH * 3}</div><p><a href=x>Next</a> <a href=y>Last</a></p>", 3),
+    (f"<body><article>{PARAGRAPH}<div class='share-price'>Up 5.</div><div class=widget-table>Row</div>{PARAGRAPH}</article>", [1, "Up 5.", "Row", 1]),
+    (f"<body><article>{PARAGRAPH}<div class='share-links'><a>Post</a> it</div><div id=cookie-bar>Cookies!</div></article>", 1)])
+def test_main_text_loses_nothing_of_the_article(page, kept):
+    plain = " ".join(re.sub("<[^>]*>", " ", PARAGRAPH).split())
+    want = [x for part in (kept if isinstance(kept, list) else [kept]) for x in ([part] if isinstance(part, str) else [plain] * part)]
+    assert main_text.main_text(page) == "\n\n".join(want)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a title='", "<script ", "<!-- "])
+def test_main_text_reads_a_page_of_unclosed_tags_once(part):
+    start = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)) + "end")
+    assert time.process_time() - start < 1
+
+
+def test_frequent_n_grams_keep_their_order_in_very_long_texts(monkeypatch):
+    counts = [np.array(x) for x in ([0, 0, 0, 1], [7, 8, 9, 7], [1 << 25, 1 << 26, 3, 1])]
+    monkeypatch.setattr(languages, "gram_counts", lambda chunk: counts)
+    text, gram, rank = languages.top_grams(None, 2)
+    assert (text.tolist(), gram.tolist(), rank.tolist()) == ([0, 0, 1], [8, 7, 7], [0, 1, 0])
+
+
 def test_urls_follow_the_longest_listed_rule(spark):
     urls = {None: ("", "", None), "no scheme": ("", "", None), "http://A.Example.NET/en/x?q=/de/": ("a.example.net", "/en/x", "example.net/en/"),
             "http://a.example.net/EN/": ("a.example.net", "/EN/", "net/"), "x://badexample.com/de/": ("badexample.com", "/de/", None),

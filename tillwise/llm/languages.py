@@ -94,7 +94,8 @@ def gram_counts(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def top_grams(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, n-gram and rank of each text's ``size`` most frequent n-grams."""
     text, gram, count = gram_counts(chunk)
-    order = np.sort((text << 53) | ((1 << 24) - 1 - np.minimum(count, (1 << 24) - 1)) << 29 | np.arange(len(text)))
+    counts = np.unique(count)  # far fewer than 2^24, however often an n-gram occurs
+    order = np.sort((text << 53) | (len(counts) - 1 - np.searchsorted(counts, count)) << 29 | np.arange(len(text)))
     at = order & ((1 << 29) - 1)
     text = text[at]
     rank = np.arange(len(text)) - np.searchsorted(text, text)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.textarrays import Chunk, add_columns, documents
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
+#: Elements whose content is never text of the page.
+_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select"}
+# A quote opens a value only after an equals sign. No part of these patterns is ever tried twice, so one pass reads any page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(_RAW))})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+                     rf"|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S | re.I)
 #: Names that say how a page is laid out, not what an element holds.
 _LAYOUT = re.compile(r"(?<!\S)(?:with|without|has|no)-\S+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -35,19 +40,22 @@ _BESIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head",
 _BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
                  "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                  "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Words that say nothing of what a named element holds.
+_PLAIN_NAMES = {"", "area", "bar", "block", "bottom", "box", "container", "global", "inner", "left", "list", "page", "right", "section", "site",
+                "top", "wrap", "wrapper"}
 _KEPT = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "linked", "links", "density", "total", "named")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "linked", "links", "density", "total", "named", "hinted")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.content = tag, parent, []
         self.chars = self.tags = self.linked = self.links = 0
         self.density = self.total = 0.0
-        self.named = False
+        self.named = self.hinted = False
 
 
 def _beside(tag: str, attributes: str, inside: Node) -> bool:
@@ -61,36 +69,41 @@ def _beside(tag: str, attributes: str, inside: Node) -> bool:
     return False
 
 
-def _named_beside(tag: str, attributes: str) -> bool:
-    """Whether an element's class, id or role names something beside the article."""
+def _named_beside(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element's class, id or role names something beside the article, and whether a part of a name does,
+    as in ``share-price``, which alone says little."""
     if tag in _KEPT or "=" not in attributes:
-        return False
+        return False, False
     names = " ".join(map("".join, _NAMES.findall(attributes))).lower()
-    return not _BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", names)))
+    words = [set(re.split(r"[^a-z]+", name)) - _PLAIN_NAMES for name in _LAYOUT.sub("", names).split()]
+    return any(w and w <= _BESIDE_NAMES for w in words), any(w & _BESIDE_NAMES for w in words)
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
     """The page's tree without what stands beside the article, and its nodes, parents first. Missing end tags
     are taken as HTML does."""
     root = Node("html", None)
-    node, nodes, at, skipped = root, [root], 0, None
+    node, nodes, at, skipped, opened = root, [root], 0, None, Counter()
 
     def close(tag: str, until: set[str]) -> None:
         nonlocal node, skipped
+        if not opened[tag]:
+            return
         up = node
         while up is not root and up.tag != tag and up.tag not in until:
             up = up.parent
         if up.tag == tag and up is not root:
             while node is not up.parent:
                 skipped = None if node is skipped else skipped
+                opened[node.tag] -= 1
                 node = node.parent
 
-    for found in _MARKUP.finditer(page):
+    for found in _MARKUP.finditer(page, 0, page.rfind(">") + 1):
         if found.start() > at and not skipped:
             node.content.append(html.unescape(page[at:found.start()]))
         at = found.end()
         end, tag, attributes = found[2], (found[3] or "").lower(), found[4] or ""
-        if not tag:
+        if not tag or tag in _RAW:
             continue
         if end:
             close(tag, set() if tag in _HOLDERS or tag in _BESIDE else _HOLDERS)
@@ -103,11 +116,12 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 skipped = child if tag not in _VOID else None
                 node.content.append("\n" if tag in _INLINE else Node("hr", node))
             else:
-                child.named = _named_beside(tag, attributes)
+                child.named, child.hinted = _named_beside(tag, attributes)
                 node.content.append(child)
                 nodes.append(child)
         if tag not in _VOID:
             node = child
+            opened[tag] += 1
     if not skipped:
         node.content.append(html.unescape(page[at:]))
     return root, _without_named(nodes)
@@ -115,12 +129,15 @@ def parse(page: str) -> tuple[Node, list[Node]]:
 
 def _without_named(nodes: list[Node]) -> list[Node]:
     """Drop the elements that are named as beside the article, but for those that hold it: the page's only article,
-    or most of the text outside links of the article or page around them."""
-    if not any(node.named for node in nodes):
+    or most of the text outside links of the article or page around them. Where only a part of the name says so, most of
+    the element's text must be links too."""
+    if not any(node.hinted for node in nodes):
         return nodes
-    plain, holds, frame, within = {}, set(), {}, set()
+    plain, full, holds, frame, within = {}, {}, set(), {}, set()
     for node in reversed(nodes):
+        full[node] = sum(len("".join(x.split())) if isinstance(x, str) else full.get(x, 0) for x in node.content)
         plain[node] = 0 if node.tag == "a" else sum(len("".join(x.split())) if isinstance(x, str) else plain.get(x, 0) for x in node.content)
+        node.named = node.named or node.hinted and 2 * plain[node] < full[node]
         if node.tag in ("article", "main") or node in holds:
             holds.add(node.parent)
     for node in nodes:
@@ -137,10 +154,10 @@ def _without_named(nodes: list[Node]) -> list[Node]:
         elif node.named and not ((around.tag in ("article", "main") or not outside) and (
                 2 * plain[node] > plain[around] or node in holds and not outside)):
             gone.add(node)
-            at = next(i for i, x in enumerate(node.parent.content) if x is node)
-            node.parent.content[at] = "\n" if node.tag in _INLINE else Node("hr", node.parent)
         else:
             kept.append(node)
+    for node in {x.parent for x in gone} - gone:
+        node.content = [x if x not in gone else "\n" if x.tag in _INLINE else Node("hr", node) for x in node.content]
     return kept
 
 
@@ -189,7 +206,8 @@ def _blocks(node: Node) -> list[str]:
 
 def _dense_parts(body: Node, least: float, best: Node, articles: bool) -> list[Node]:
     """The largest parts below the body with a density of at least ``least``, in page order, and the headings before
-    them. With ``articles``, only articles count. The best node is always in one of them."""
+    them. With ``articles``, only articles count; otherwise short parts stay too, unless they are mostly links. The best node is
+    always in one of them."""
     holders, node = set(), best
     while node:
         holders.add(node)
@@ -200,7 +218,8 @@ def _dense_parts(body: Node, least: float, best: Node, articles: bool) -> list[N
     while todo:
         node = todo.pop()
         whole = node.tag == "article" if articles else node is not body
-        if whole and (node.density >= least or node in holders and (articles or node is best)) or node.tag in _HEADINGS:
+        dense = node.density >= least or not articles and node not in holders and node.chars > 2 * node.linked
+        if whole and (dense or node in holders and (articles or node is best)) or node.tag in _HEADINGS:
             found.append(node)
         elif articles:
             todo += [x for x in reversed(node.content) if isinstance(x, Node)]

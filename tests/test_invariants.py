@@ -49,3 +49,8 @@ def test_every_report_gets_a_document(tables):
     bad = docs.where(~F.col("document").contains(F.upper(F.col("report_type")))
                      | ~F.col("document").contains("Total Transactions: "))
     assert bad.count() == 0
+
+
+def test_pairs_of_very_large_baskets_are_made_in_parts(tables):
+    pairs = {part: sorted(map(tuple, sales.products_bought_together(tables, part).collect())) for part in (1, 3, 64)}
+    assert pairs[1] == pairs[3] == pairs[64] != []

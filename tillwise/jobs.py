@@ -361,6 +361,24 @@ def repair_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
     return feed.repair_stale_reports(load_tables(spark, folder))
 
 
+# Analyses of the stored tables ----------------------------------------------------------------
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.stock_cover(load_tables(spark, folder))
+
+
+def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.stock_shrinkage(load_tables(spark, folder))
+
+
+def broken_references(spark: SparkSession, folder: str) -> DataFrame:
+    return browse.broken_references(load_tables(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.products_bought_together(load_tables(spark, folder))
+
+
 # Sketches and exports -------------------------------------------------------------------------
 
 def approx_sale_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ inside that page only; match totals come from a separate aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -252,6 +254,35 @@ SELECT user_id, position::BIGINT, notification_id, message, type, related_id, st
 FROM r WHERE position <= 10
 """
 
+#: Columns that name rows of other tables: (table, column) by the table and key they point to.
+REFERENCES = {
+    ("pos_transactions", "transaction_id"): [("pos_transaction_items", "transaction_id")],
+    ("products", "product_id"): [("pos_transaction_items", "product_id"), ("stock_logs", "product_id")],
+    ("product_categories", "category_id"): [("products", "category_id")],
+    ("users", "user_id"): [("pos_transactions", "user_id"), ("stock_logs", "user_id"), ("notifications", "user_id"),
+                           ("audit_log", "user_id"), ("sessions", "user_id"), ("reports", "generated_by")],
+}
+
+
+def broken_references(tables: Tables) -> DataFrame:
+    """Ids that stored rows refer to but that no row has, with the number of rows that hold each.
+
+    Rows are counted by id first, so a join moves each distinct id once, however many rows hold it."""
+    found = []
+    for (target, key), columns in REFERENCES.items():
+        held = reduce(DataFrame.unionByName, [
+            tables.get(table).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_id")).agg(F.count("*").alias("row_count"))
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_id", "row_count")
+            for table, column in columns])
+        found.append(held.join(tables.get(target).select(F.col(key).alias("missing_id")), "missing_id", "left_anti").select(held.columns))
+    return reduce(DataFrame.unionByName, found)
+
+
+BROKEN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, count(*) AS row_count FROM {table} "
+    f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {target}) GROUP BY {column}"
+    for (target, key), columns in REFERENCES.items() for table, column in columns)
+
 RECONCILE_SALE_TOTALS_SQL = """
 WITH s AS (
   SELECT t.transaction_id, t.status, t.total_amount, coalesce(sum(i.total_price), 0)::DECIMAL(22,2) AS lines_total,

@@ -137,6 +137,33 @@ def reconcile_stock_logs(tables: Tables) -> DataFrame:
                       (F.col("previous_quantity") - F.col("expected_previous")).cast("long").alias("gap"))
 
 
+def stock_shrinkage(tables: Tables) -> DataFrame:
+    """Units lost per product and calendar month, by the stored ledger, valued at today's cost (NULL when unknown).
+
+    ``written_off_units`` left stock other than by a sale; ``vanished_units`` are missing between where a row starts and
+    where the product's previous row ended. Months without losses have no row."""
+    s = tables.stock_logs.select("log_id", "product_id", "change_type", "quantity_change", "previous_quantity", "new_quantity", "timestamp")
+    x = previous_value(s, "product_id", ["timestamp", "log_id"], "new_quantity", "_ended")
+    sale = F.lower(F.trim("change_type")) == "sale"
+    lost = x.groupBy("product_id", F.trunc("timestamp", "month").alias("month")).agg(
+        F.sum(F.when(~sale & (F.col("quantity_change") < 0), -F.col("quantity_change").cast("long")).otherwise(0)).alias("written_off_units"),
+        F.sum(F.coalesce(F.greatest(F.col("_ended").cast("long") - F.col("previous_quantity"), F.lit(0)), F.lit(0))).alias("vanished_units"))
+    units = F.col("written_off_units") + F.col("vanished_units")
+    return lost.where(units > 0).join(tables.products.select("product_id", "cost_price"), "product_id", "left").select(
+        "product_id", "month", "written_off_units", "vanished_units", (units * F.col("cost_price")).cast("decimal(38,2)").alias("lost_value"))
+
+
+STOCK_SHRINKAGE_SQL = """
+WITH s AS (SELECT *, lag(new_quantity) OVER (PARTITION BY product_id ORDER BY timestamp, log_id) AS ended FROM stock_logs),
+m AS (SELECT product_id, date_trunc('month', timestamp)::DATE AS month,
+             sum(CASE WHEN quantity_change < 0 AND lower(trim(change_type)) <> 'sale' THEN -quantity_change ELSE 0 END)::BIGINT AS w,
+             sum(greatest(coalesce(ended - previous_quantity, 0), 0))::BIGINT AS v
+      FROM s GROUP BY ALL)
+SELECT m.product_id, m.month, m.w, m.v, ((m.w + m.v) * p.cost_price)::DECIMAL(38,2)
+FROM m LEFT JOIN products p ON p.product_id = m.product_id WHERE m.w + m.v > 0
+"""
+
+
 # Stock counts from the request feed ---------------------------------------------
 
 def stock_requests(tables: Tables, events: DataFrame | None = None) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import cast_to
+from tillwise.functions.columns import cast_to, with_scalars
 from tillwise.functions.dates import period_label, whole_days
 from tillwise.functions.money import margin_percent, payment_label
+from tillwise.session import cut_lineage
 from tillwise.sources.tables import Tables
 
 COMPLETED = "Completed"
@@ -208,6 +209,45 @@ MARGIN_SQL = ("CASE WHEN {r} > 0 THEN (CASE WHEN {p} >= 0 "
               "ELSE -((20000 * CAST(-({p}) * 100 AS HUGEINT) + CAST({r} * 100 AS HUGEINT)) "
               "// (2 * CAST({r} * 100 AS HUGEINT))) END) / 100.0 ELSE 0 END::DOUBLE")
 
+def products_bought_together(tables: Tables, part: int = 64) -> DataFrame:
+    """Pairs of products in the same completed sale: how many sales have both, how likely one comes with the other,
+    and how much more often than chance (``lift``).
+
+    Products of a sale are dealt into parts of about ``part`` and pairs made between two parts at a time, so a sale
+    with very many lines is many small tasks, and pairs are added up before they move."""
+    done = tables.pos_transactions.where(F.col("status") == "Completed").select("transaction_id")
+    held = cut_lineage(tables.pos_transaction_items.select("transaction_id", "product_id").join(done, "transaction_id").distinct())
+    sizes = held.groupBy("transaction_id").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
+    counted = sizes.agg(F.count("*").alias("n"))
+    dealt = held.join(sizes.where(F.col("parts") > 0), "transaction_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "parts").cast("int"))
+    # each product goes to every pair of parts that its own part is in
+    met = dealt.select("transaction_id", "product_id", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).groupBy(
+        "transaction_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+        F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("product_id"))).alias("a"),
+        F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("product_id"))).alias("b"))
+    pairs = met.select("low", "high", F.explode("a").alias("a"), "b").select("low", "high", "a", F.explode("b").alias("b")).where(
+        (F.col("low") < F.col("high")) | (F.col("a") < F.col("b"))).groupBy(
+        F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b")).agg(F.count("*").alias("sales_together"))
+    single = held.groupBy("product_id").agg(F.count("*").alias("sales"))
+    both = pairs.join(single.select(F.col("product_id").alias("product_a"), F.col("sales").alias("sales_a")), "product_a").join(
+        single.select(F.col("product_id").alias("product_b"), F.col("sales").alias("sales_b")), "product_b")
+    together = F.col("sales_together").cast("double")
+    return with_scalars(both, counted).select(
+        "product_a", "product_b", "sales_together", "sales_a", "sales_b", (together / F.col("sales_a")).alias("confidence_a_b"),
+        (together / F.col("sales_b")).alias("confidence_b_a"), (together * F.col("n") / (F.col("sales_a").cast("double") * F.col("sales_b"))).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT i.transaction_id, i.product_id FROM pos_transaction_items i
+           JOIN pos_transactions t ON t.transaction_id = i.transaction_id WHERE t.status = 'Completed'),
+s AS (SELECT product_id, count(*) AS n FROM h GROUP BY product_id),
+p AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS n
+      FROM h a JOIN h b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT p.a, p.b, p.n, sa.n, sb.n, p.n / sa.n::DOUBLE, p.n / sb.n::DOUBLE,
+       p.n::DOUBLE * (SELECT count(DISTINCT transaction_id) FROM h) / (sa.n::DOUBLE * sb.n)
+FROM p JOIN s sa ON sa.product_id = p.a JOIN s sb ON sb.product_id = p.b
+"""
+
 COMPLETED_SALES_SQL = f"SELECT * FROM pos_transactions WHERE {_RANGE}"
 
 SALES_KPIS_SQL = f"""

@@ -116,6 +116,12 @@ REPORTS = T.StructType([
     _f("created_at", TS),
 ])
 
+SESSIONS = T.StructType([
+    _f("session_id", T.LongType()),
+    _f("user_id", T.LongType()),
+    _f("expires_at", TS),
+])
+
 SYSTEM_SETTINGS = T.StructType([
     _f("setting_key", T.StringType()),
     _f("setting_value", T.StringType()),
@@ -209,4 +215,4 @@ FEEDS: dict[str, T.StructType] = {
     "change_events": CHANGE_EVENTS,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, **FEEDS}
+ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, "sessions": SESSIONS, **FEEDS}

@@ -25,8 +25,9 @@ def _with_text(docs: DataFrame, text, changed) -> DataFrame:
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a known language."""
-    return identify_languages(docs, fit_profiles(docs)).where(F.col("lang_pred") != UNKNOWN).select(COLUMNS)
+    """Drop documents without any text in a known language: those without letters, and those that share nothing with any
+    language learned."""
+    return identify_languages(docs, fit_profiles(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select(COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,12 +8,15 @@ so the same plan serves checks, tests and the scheduled run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import cast_to
 from tillwise.operators import changes, inventory, ledger, reports, users
 from tillwise.operators.changes import requests
+from tillwise.operators.ordered import numbered
 from tillwise.plans.publish import publish_batch
 from tillwise.session import cut_lineage
 from tillwise.sources.schemas import AUDIT_LOG, NOTIFICATIONS, PRODUCTS
@@ -147,7 +150,7 @@ def new_user_alerts(new_users: DataFrame) -> DataFrame:
     """SYSTEM alerts to admins for the users that :func:`users.ingest_users` created."""
     return new_users.where(F.col("outcome") == "created").select(
         F.lit("Admin").alias("audience"), F.lit("SYSTEM").alias("type"), F.col("user_id").alias("related_id"),
-        F.concat(F.lit("New user created: "), F.col("username")).alias("message"), F.col("event_time").alias("created_at"))
+        F.concat(F.lit("New user created: "), F.col("username")).alias("message"), F.col("event_time").alias("created_at"), "event_id")
 
 
 def system_alerts(tables: Tables, timed_reports: DataFrame, as_of, events: DataFrame | None = None) -> DataFrame:
@@ -210,42 +213,70 @@ def repair_stale_reports(tables: Tables, events: DataFrame | None = None) -> Dat
     return reports.stale_reports(tables, after, accepted)
 
 
+def lockouts_in_force(tables: Tables, events: DataFrame | None = None) -> DataFrame:
+    """Login outcomes under the stored settings, written once for all that use them."""
+    settings = inventory.settings_in_force(tables)
+    return cut_lineage(users.login_lockouts(tables, settings["max_login_attempts"], settings["session_timeout"],
+                                            events, tables.feed_order))
+
+
 def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every output of one feed run: outcomes, new snapshots and appended rows.
     Lockouts follow the stored settings."""
-    settings = inventory.settings_in_force(tables)
-    lockouts = cut_lineage(users.login_lockouts(tables, settings["max_login_attempts"], settings["session_timeout"],
-                                                events, tables.feed_order))
+    lockouts = lockouts_in_force(tables, events)
+    return feed_rows(tables, lockouts, events) | feed_tables(tables, lockouts, events)
+
+
+def feed_rows(tables: Tables, lockouts: DataFrame, events: DataFrame | None = None,
+              only: DataFrame | None = None, adjustments: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Outcomes and the ledger, audit and notification rows that requests cause. With ``only`` (``event_id``), the
+    other requests just count as earlier ones. New ledger ids continue the stored ones. Results of the stock
+    count job are used when given."""
+    def chosen(rows: DataFrame, event: str = "event_id") -> DataFrame:
+        return rows if only is None else rows.join(only.select(F.col("event_id").alias(event)), event, "left_semi")
+
     new_users = users.ingest_users(tables, events)
     patches = users.user_patches(tables, events)
-    outcomes = cut_lineage(process_change_feed(tables, events, lockouts, new_users, patches))
-    adj = cut_lineage(ledger.apply_stock_adjustments(tables, events))
+    outcomes = cut_lineage(chosen(process_change_feed(tables, events, lockouts, new_users, patches)))
+    adj = cut_lineage(adjustments if adjustments is not None else chosen(ledger.apply_stock_adjustments(tables, events)))
     applied_adj = adj.where(F.col("outcome") == "applied")
-    stock_rows = applied_adj.select(
-        F.col("event_id").alias("log_id"), "product_id", "user_id", "change_type", "quantity_change",
+    stock_rows = numbered(applied_adj, "log_id", tables.stock_logs.agg(F.max("log_id").alias("last_log"))).select(
+        "log_id", "product_id", "user_id", "change_type", "quantity_change",
         "previous_quantity", "new_quantity", "timestamp")
-    alerts = (ledger.adjustment_alerts(tables, adj).select("audience", "type", "related_id", "message", "created_at")
-              .unionByName(changes.price_change_alerts(tables, events=events)
-                           .select("audience", "type", "related_id", "message", "created_at"))
-              .unionByName(new_user_alerts(new_users))
-              .unionByName(users.security_alerts(tables, lockouts, events)
-                           .select("audience", "type", "related_id", "message", "created_at")))
+    alerts = reduce(DataFrame.unionByName, [chosen(a).select("audience", "type", "related_id", "message", "created_at") for a in (
+        ledger.adjustment_alerts(tables, adj), changes.price_change_alerts(tables, events=events), new_user_alerts(new_users),
+        users.security_alerts(tables, lockouts, events))])
     notes = ledger.fan_out(alerts, tables.users.select("user_id", "role"))
     new_notes = cast_to(notes.select(
         F.abs(F.xxhash64("audience", "type", "related_id", "created_at", "message", "user_id")).alias(
             "notification_id"), "user_id", "message", "type", "related_id", "status", "created_at"),
         [(f.name, f.dataType.simpleString()) for f in NOTIFICATIONS.fields])
-    audit = audit_events(tables, events, lockouts, new_users, patches)
+    audit = chosen(audit_events(tables, events, lockouts, new_users, patches), "source_event_id")
     audit_rows = cast_to(audit.select(
         F.abs(F.xxhash64("source_event_id", "action")).alias("audit_id"), "user_id", "action", "table_name",
         "record_id", "timestamp"), [(f.name, f.dataType.simpleString()) for f in AUDIT_LOG.fields])
+    return {
+        "outcomes": outcomes,
+        "stock_logs_append": cast_to(stock_rows, [(c, t) for c, t in zip(
+            ["log_id", "product_id", "user_id", "change_type", "quantity_change", "previous_quantity",
+             "new_quantity", "timestamp"],
+            ["bigint", "bigint", "bigint", "string", "int", "int", "int", "timestamp_ntz"])]),
+        "audit_log_append": audit_rows,
+        "notifications_append": new_notes,
+        "quarantine": outcomes.where(F.col("outcome") == "rejected"),
+    }
+
+
+def feed_tables(tables: Tables, lockouts: DataFrame, events: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The next snapshot of every stored table that requests change."""
+    new_users = users.ingest_users(tables, events)
+    patches = users.user_patches(tables, events)
     read = changes.mark_notifications_read(tables, events).select("notification_id", F.lit("Read").alias("_read"))
     gone_users = users.retire_users(tables, events).where(F.col("outcome") == "deleted").select("user_id")
     stored_notes = (tables.notifications.join(read, "notification_id", "left")
                     .withColumn("status", F.coalesce("_read", "status")).drop("_read")
                     .join(gone_users, "user_id", "left_anti").select(*tables.notifications.columns))
     return {
-        "outcomes": outcomes,
         "notifications": stored_notes,
         "products": rebuild_products_snapshot(tables, events, tables.feed_order),
         "product_categories": changes.apply_category_changes(tables, events).join(
@@ -254,13 +285,6 @@ def feed_outputs(tables: Tables, events: DataFrame | None = None) -> dict[str, D
         "users": users_after_feed(tables, events, lockouts, new_users, patches),
         "pos_transactions": changes.sales_after_status_changes(tables, events),
         "system_settings": changes.upsert_settings(tables, events),
-        "stock_logs_append": cast_to(stock_rows, [(c, t) for c, t in zip(
-            ["log_id", "product_id", "user_id", "change_type", "quantity_change", "previous_quantity",
-             "new_quantity", "timestamp"],
-            ["bigint", "bigint", "bigint", "string", "int", "int", "int", "timestamp_ntz"])]),
-        "audit_log_append": audit_rows,
-        "notifications_append": new_notes,
-        "quarantine": outcomes.where(F.col("outcome") == "rejected"),
     }
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.components import connected_components
 from tillwise.llm.textarrays import (ALPHANUMERIC, Chunk, add_columns, chunks, documents, keep_table, mix,
                                      span_hashes, whole_row, windows)
+from tillwise.llm.vectors import join_totals
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -216,7 +217,7 @@ def link_texts(signed: DataFrame, texts: DataFrame, at_least: float) -> DataFram
         "band", "key", F.struct("degree", "key").alias("place")), "buckets")
     met = members.select("key").distinct()
     texts = keep_table(texts.join(met, "key", "left_semi").dropDuplicates(["key"]).select("key", "text"), "texts")
-    links, found = None, 0
+    links = texts.select(F.col("key").alias("a"), F.col("key").alias("b")).where("false")
     members = members.withColumn("root", F.col("key"))
     while True:
         leaders = members.groupBy("band").agg(F.max(F.struct("place", "root")).alias("top"), F.min("root").alias("low"),
@@ -224,12 +225,11 @@ def link_texts(signed: DataFrame, texts: DataFrame, at_least: float) -> DataFram
         members = keep_table(members.join(leaders.select("band", "top"), "band"), "buckets")
         pairs = members.where("root <> top.root").select(F.least("key", "top.place.key").alias("a"),
                                                          F.greatest("key", "top.place.key").alias("b")).distinct()
-        new = similar_pairs(pairs, texts, at_least)
-        links = keep_table(new if links is None else links.unionByName(new), "near")
+        new = keep_table(similar_pairs(pairs, texts, at_least), "near")
         members = members.where("place < top.place")
-        before, found = found, links.count()
-        if found == before:
+        if new.isEmpty():
             break
+        links = links.unionByName(new)
         members = members.select("band", "key", "place").join(connected_components(links), F.col("key") == F.col("node"), "left").select(
             "band", "key", "place", F.coalesce("root", "key").alias("root"))
     apart = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -257,11 +257,11 @@ def duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text", at_
                         .select("id", "key", "bands"), "signatures")
     distinct = signed.where("bands is not null").groupBy("key").agg(F.first("bands").alias("bands"))
     roots = link_texts(distinct, keyed.select("key", "text"), at_least)
-    found = signed.select("id", "key").join(roots, F.col("key") == F.col("node"), "left").select(
-        "id", "key", F.coalesce("root", "key").alias("root"))
-    smallest = found.groupBy("root").agg(F.min(F.struct("id", "key")).alias("first"))
-    return found.join(smallest, "root").select("id", "key", F.col("first.id").alias("class_id"),
-                                               F.col("first.key").alias("class_key"))
+    found = keep_table(signed.select("id", "key").join(roots, F.col("key") == F.col("node"), "left").select(
+        "id", "key", F.coalesce("root", "key").alias("root")), "classes")
+    smallest = found.groupBy("root").agg(F.min(F.struct("id", "key")).alias("first"), F.count("*").alias("n"))
+    return join_totals(found, "root", found.count(), smallest).select(
+        "id", "key", F.col("first.id").alias("class_id"), F.col("first.key").alias("class_key"))
 
 
 def keep_one_of_each_class(df: DataFrame, id: str = "doc_id", text: str = "text", at_least: float = SIMILARITY) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.compare import _norm, assert_same_rows, rows_of_spark
-from tillwise.operators import changes, ledger, sales, users
+from tillwise.operators import changes, inventory, ledger, reports, sales, users
 from tillwise.plans import bundles, feed
 
 
@@ -56,3 +56,27 @@ def test_backfill_figures_equal_the_report_jobs(tables):
     for r in reports.monthly_reports(tables, "2025-09", "2025-10").collect():
         want[("Monthly", r.period_start)] = (r.total_transactions, r.total_sales)
     assert got == want
+
+
+def test_inventory_report_holds_each_part_under_the_stored_settings(tables):
+    rows = inventory.inventory_report(tables).collect()
+    settings = inventory.resolve_settings(tables)
+    parts = {
+        "summary": [None], "attention": inventory.low_stock_products(tables, settings=settings).collect(),
+        "category": inventory.inventory_by_category(tables).collect()}
+    held = {"summary": lambda r: None, "attention": lambda r: r.product, "category": lambda r: r.category}
+    for section, want in parts.items():
+        assert sorted(map(repr, (held[section](r) for r in rows if r.section == section))) == sorted(map(repr, want))
+    assert {r.settings for r in rows} == {settings.first()}
+    assert {r.summary for r in rows} == {inventory.inventory_summary(tables, settings=settings).first()}
+
+
+def test_system_alerts_name_new_users_and_timed_reports(tables):
+    as_of = "2025-12-08 00:00:00"
+    made = reports.backfill_reports(tables, "2025-11-01", "2025-11-03", as_of)
+    created = {r.user_id for r in users.ingest_users(tables).where("outcome = 'created'").collect()}
+    alerts = feed.system_alerts(tables, made, as_of).collect()
+    assert {r.related_id for r in alerts if r.source == "user"} == created != set()
+    assert {(r.related_id, r.message) for r in alerts if r.source == "report"} == {
+        (r.report_id, f"Report ready: {r.file_path}") for r in made.collect()}
+    assert {(r.type, r.audience) for r in alerts} == {("SYSTEM", "Admin")}

@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of_spark
-from tillwise.operators import ledger
+from tillwise.operators import changes, ledger
 
 
 def test_sale_ledger_with_hot_products_sliced(tables, duck):
@@ -60,3 +60,33 @@ def test_adjust_stock_on_odd_rows(odd_tables):
     from tests.compare import _norm
     assert_same_rows(rows_of_spark(ledger.adjust_stock(odd_tables)), [tuple(_norm(x) for x in r) for r in expected],
                      tol=0)
+
+
+def test_alerts_to_everyone_are_spread_over_tasks(spark, tables):
+    alerts = spark.range(4000).selectExpr("'all' as audience", "id as alert")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        notes = ledger.fan_out(alerts, tables.users.select("user_id", "role"))
+        tasks = [r.n for r in notes.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("alert").alias("n")).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 4000 and max(tasks) < 1500
+    assert notes.count() == 4000 * tables.users.count()
+
+
+def test_price_changes_alert_staff_with_both_prices(tables):
+    """Each applied change of a selling price gives one alert, from the price before it to the new one."""
+    price = {r.product_id: r.selling_price for r in tables.products.collect()}
+    want = {}
+    patches = changes.product_patches(tables).where("reason is null").orderBy("event_time", "event_id").collect()
+    for p in patches:
+        new = p.product.selling_price
+        if "selling_price" in p.set_fields and new is not None:
+            if new != price[p.product_id]:
+                want[p.event_id] = (p.product_id, price[p.product_id], new, "Staff", "INVENTORY")
+            price[p.product_id] = new
+    got = {r.event_id: (r.related_id, r.old_price, r.new_price, r.audience, r.type) for r in changes.price_change_alerts(tables).collect()}
+    assert got == want and want

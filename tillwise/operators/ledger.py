@@ -17,6 +17,9 @@ from tillwise.operators.ordered import previous_value, running_sums
 from tillwise.session import cut_lineage
 from tillwise.sources.tables import Tables
 
+#: Shares into which the alerts of an audience are dealt.
+DEALS = 200
+
 SALE_ORDER = ["transaction_date", "transaction_id", "item_id"]
 
 
@@ -97,9 +100,11 @@ def recipients(users: DataFrame) -> DataFrame:
 
 def fan_out(alerts: DataFrame, users: DataFrame) -> DataFrame:
     """One Unread notification per (alert, recipient). ``alerts`` carries an
-    ``audience`` ('all' or a role); the fan-out is an equi-join on it, and
-    adaptive execution splits the large 'all' audience across tasks."""
-    return alerts.join(recipients(users), "audience").withColumn("status", F.lit("Unread"))
+    ``audience`` ('all' or a role). Nearly all alerts may go to everyone, so they are dealt into :data:`DEALS` shares
+    of each audience, and every share meets all of its recipients: no task gets all alerts."""
+    deal = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in alerts.columns]), F.lit(DEALS)).cast("int")
+    shares = recipients(users).withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    return alerts.withColumn("_deal", deal).join(shares, ["audience", "_deal"]).drop("_deal").withColumn("status", F.lit("Unread"))
 
 
 def sale_alert_notifications(tables: Tables, critical: int = 10, low: int = 20,

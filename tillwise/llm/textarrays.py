@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillwise.session import scratch_path
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {}

@@ -1,8 +1,9 @@
 """Browsing and lookup jobs: catalogue search, barcode lookup, ledgers, sale
 history and documents, notifications and the user directory.
 
-Paging never numbers the whole result with a global window: the page is a
-distributed top-k (``orderBy().offset().limit()``) and positions are numbered
+Paging never numbers the whole result with a global window: a page near the
+start is a distributed top-k (``orderBy().offset().limit()``), one far down is
+found by counting ranges of the sorted result, and positions are numbered
 inside that page only; match totals come from a separate aggregate.
 """
 
@@ -12,24 +13,47 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillwise.functions.columns import ceil_div, with_scalars
 from tillwise.functions.dates import exact_times, whole_days
 from tillwise.functions.money import money_text
 from tillwise.functions.text import matches_any
+from tillwise.session import scratch_path
 from tillwise.sources.tables import Tables
 
+NEAR_ROWS = 100_000
 SALE_LINE_TYPE = ("array<struct<item_id:bigint,product_id:bigint,product_name:string,barcode:string,"
                   "quantity:int,unit_price:decimal(12,2),total_price:decimal(12,2)>>")
 
 
-def page_of(df: DataFrame, order: list[Column], page: int, limit: int) -> DataFrame:
+def _far_rows(df: DataFrame, order: list[Column], skip: int, limit: int) -> DataFrame:
+    """``limit`` rows after the first ``skip``. The rows are dealt into ranges of ``order``, each a folder of its own,
+    and only the ranges that the page touches are read again; the others are just counted."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "sorted-ranges")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.partitionBy("_range").parquet(path)
+    ranges = spark.read.schema(StructType([*df.schema.fields, StructField("_range", IntegerType())])).parquet(path)
+    before, touched, passed = 0, [], 0
+    for part, size in sorted(map(tuple, ranges.groupBy("_range").count().collect())):
+        if before + size <= skip:
+            passed = before + size
+        elif before < skip + limit:
+            touched.append(part)
+        before += size
+    return ranges.where(F.col("_range").isin(touched)).drop("_range").orderBy(*order).offset(skip - passed).limit(limit)
+
+
+def page_of(df: DataFrame, order: list[Column], page: int, limit: int, near_rows: int = NEAR_ROWS) -> DataFrame:
     """Rows of one page of ``df`` sorted by ``order`` with their 1-based position
-    in the whole sorted result, plus total and total_pages."""
+    in the whole sorted result, plus total and total_pages. Pages that end within the
+    first ``near_rows`` are gathered in one task with all rows before them."""
     page = max(int(page), 1)
     limit = max(int(limit), 1)
     skip = (page - 1) * limit
-    rows = df.orderBy(*order).offset(skip).limit(limit) if skip else df.orderBy(*order).limit(limit)
+    if skip and skip + limit > near_rows:
+        rows = _far_rows(df, order, skip, limit)
+    else:
+        rows = df.orderBy(*order).offset(skip).limit(limit) if skip else df.orderBy(*order).limit(limit)
     rows = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + skip).cast("long"))
     total = df.agg(F.count(F.lit(1)).alias("total"))
     return with_scalars(rows, total).withColumn(

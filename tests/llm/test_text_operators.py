@@ -149,12 +149,16 @@ def test_registers_agree_as_often_as_weighted_bags_do():
 
 
 def test_fingerprints_follow_edits(docs, nothing):
-    found, texts = by_id(fingerprints.compare_with_edits(docs, block_rows=4), "id"), [t or "" for t in odd_texts()]
+    found, texts = by_id(fingerprints.compare_with_edits(docs, blocks=4), "id"), [t or "" for t in odd_texts()]
     assert len(found) == len(texts)
     for i, text in enumerate(texts):
         after, n = texts[(i + 1) % len(texts)], len(text) // 4
         edited = text[:len(text) - n] + after[:n]
         assert (found[i].n_chars, found[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        shown = [{fingerprint[j:j + 8] for j in range(0, len(fingerprint), 8)} for fingerprint in (
+            found[i].fingerprint, found[i].edited_fingerprint, found[(i + 1) % len(texts)].fingerprint)]
+        likeness = [len(shown[0] & x) / len(shown[0] | x) if shown[0] | x else 1 for x in shown[1:]]
+        assert [found[i].near_edited, found[i].near_next] == pytest.approx(likeness)
     assert found[4].fingerprint == found[5].fingerprint and found[4].near_next == 1 and found[9].near_next < 0.1
     assert found[14].near_edited > 0.5
     assert fingerprints.compare_with_edits(nothing).count() == 0
@@ -164,7 +168,7 @@ def test_fingerprints_follow_edits(docs, nothing):
 def test_blocks_hold_neighbours_and_the_row_after_them(spark, ids):
     order = sorted(ids, key=lambda i: (i is None, i))
     found = defaultdict(lambda: ([], []))
-    for row in fingerprints.beside_next(spark.createDataFrame([(i,) for i in ids], "id long"), "id", 2).collect():
+    for row in fingerprints.beside_next(spark.createDataFrame([(i,) for i in ids], "id long"), "id", 3).collect():
         found[row.block][row.follows].append(row.id)
     blocks = [sorted(found[b][0], key=lambda i: (i is None, i)) for b in sorted(found)]
     assert sum(blocks, []) == order

@@ -12,7 +12,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.textarrays import Chunk, add_columns, chunks, code_points, documents, mix, span_hashes
 
 GRAM, WINDOW = 10, 30
-BLOCK_ROWS = 1_000
+BLOCKS = 4  # for each shuffle partition
 
 
 def winnow(points: np.ndarray, offsets: np.ndarray, gram: int = GRAM, window: int = WINDOW):
@@ -76,12 +75,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(a) + len(b) - shared) if len(a) or len(b) else 1.0
 
 
-def beside_next(df: DataFrame, id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Deal rows into ``block``s of neighbouring ids; null ids are a last block. A block also gets the row that
-    ``follows`` it: the next block's first, and for the last block the first of all. Blocks begin at ids of the table,
-    so a block's first row is known by its id alone and rows move once. Only those ids reach the driver."""
+def beside_next(df: DataFrame, id: str, blocks: int) -> DataFrame:
+    """Deal rows into about ``blocks`` blocks of neighbouring ids, which are numbers; null ids are a last ``block``. A block
+    also gets the row that ``follows`` it: the next block's first, and for the last block the first of all. Blocks begin at
+    ids of the table, so a block's first row is known by its id alone and rows move once. Only those ids reach the driver."""
     seen = df.agg(F.count("*").alias("rows"), F.count(id).alias("known"), F.min(F.col(id).cast("double")).alias("least")).first()
-    parts = max(1, -(-seen.known // block_rows))
+    parts = max(1, min(blocks, seen.known))
     edges = df.agg(F.percentile_approx(id, [i / parts for i in range(1, parts)], 10 * parts)).first()[0] if parts > 1 else []
     edges = sorted({float(e) for e in edges if e > seen.least})
     last = len(edges) + (seen.rows > seen.known > 0)
@@ -104,26 +103,34 @@ def beside_next(df: DataFrame, id: str, block_rows: int = BLOCK_ROWS) -> DataFra
 
 
 def compare_with_edits(df: DataFrame, id: str = "doc_id", text: str = "text", gram: int = GRAM, window: int = WINDOW,
-                       block_rows: int = BLOCK_ROWS) -> DataFrame:
+                       blocks: int | None = None) -> DataFrame:
     """Fingerprint every text (null counts as empty) and an edited copy, whose last quarter is replaced by as many
-    characters from the start of the next text by ``id``, and say how near the fingerprints are."""
-    def compare(table):
-        table = table.sort_by([("follows", "ascending"), ("id", "ascending")])
-        rows = table.num_rows - pc.sum(table.column("follows")).as_py()
-        texts = [x or "" for x in table.column("text").to_pylist()]
-        texts = texts[:rows + 1]  # rows that share the next id follow each other
-        edited = [t[:len(t) - len(t) // 4] + after[:len(t) // 4] for t, after in zip(texts, texts[1:])]
-        own, other = _fingerprints(texts, gram, window), _fingerprints(edited, gram, window)
-        return pa.table([
-            table.column("id")[:rows], pa.array([len(t) for t in texts[:rows]], pa.int64()),
-            pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited], pa.string()),
-            *(pa.array([x.astype(">u4").tobytes().hex() for x in side[:rows]], pa.string()) for side in (own, other)),
-            pa.array([likeness(a, b) for a, b in zip(own, other)], pa.float64()),
-            pa.array([likeness(a, b) for a, b in zip(own, own[1:])], pa.float64())],
-            ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-    rows = beside_next(df.select(F.col(id).alias("id"), F.col(text).alias("text")), "id", block_rows)
-    return rows.groupBy("block").applyInArrow(
+    characters from the start of the next text by ``id``, and say how near the fingerprints are.
+
+    Ids are whole numbers. Rows that share one count as neighbours in any order. By default there are a few ``blocks`` for each
+    shuffle partition; each is read in order, a chunk of texts at a time."""
+    def compare(batches):
+        waiting = pa.table({"id": pa.array([], pa.int64()), "text": pa.array([], pa.string()), "follows": pa.array([], pa.bool_())})
+        for chunk in chunks(batches, lambda b: b.column(1)):
+            # a text waits for the one after it; what follows a block comes last in it and is only looked at
+            table = pa.concat_tables([waiting, pa.Table.from_batches([chunk.rows]).cast(waiting.schema)])
+            waiting = table.slice(table.num_rows - 1)
+            texts = [x or "" for x in table.column("text").to_pylist()]
+            prints = _fingerprints(texts, gram, window)
+            own = [i for i, follows in enumerate(table.column("follows").to_pylist()[:-1]) if not follows]
+            edited = [texts[i][:len(texts[i]) - len(texts[i]) // 4] + texts[i + 1][:len(texts[i]) // 4] for i in own]
+            other = _fingerprints(edited, gram, window)
+            yield pa.record_batch([
+                table.column("id").take(pa.array(own, pa.int64())).combine_chunks(), pa.array([len(texts[i]) for i in own], pa.int64()),
+                pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited], pa.string()),
+                *(pa.array([x.astype(">u4").tobytes().hex() for x in side], pa.string()) for side in ([prints[i] for i in own], other)),
+                pa.array([likeness(prints[i], x) for i, x in zip(own, other)], pa.float64()),
+                pa.array([likeness(prints[i], prints[i + 1]) for i in own], pa.float64())],
+                ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    blocks = blocks or BLOCKS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = beside_next(df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")), "id", blocks)
+    return rows.repartition("block").sortWithinPartitions("block", "follows", "id").select("id", "text", "follows").mapInArrow(
         compare, "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                  "near_edited double, near_next double")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import textwrap
 import re
 import time
 from collections import Counter, defaultdict
@@ -317,3 +318,28 @@ def test_replies_are_linked_to_what_they_quote(spark):
                    (1, 4): ("hello", None, 4, 0), (1, 5): (None, None, 5, 0), (2, 1): ("other thread", None, 1, 0)}
     assert [(q.level, q.turn) for q in found[1, 2].quotes] == [(1, 1), (2, 0)]
     assert quotations.link_quotations(df.where("false")).count() == 0
+
+
+def test_quotes_are_found_however_they_are_wrapped(spark):
+    # made-up messages of one long conversation
+    rng, said, rows = random.Random(8), {}, []
+    turns = sorted(rng.sample(range(5_000), 120))
+    phrases = [sentence(s, 9).translate({46: "", 45: "", 223: "s"}) + "." for s in range(60)]
+    for place, turn in enumerate(turns):
+        quoted, parent = "", None
+        if place and place % 4:
+            source = rng.choice(turns[:place])
+            part = rng.sample(said[source], 2)
+            quoted = "".join(f"> {line}\n" for line in textwrap.wrap(" ".join(part).upper(), rng.choice((20, 35, 70))))
+            latest = Counter()
+            for phrase in part:
+                latest[max(t for t in said if phrase in said[t])] += len(phrase)
+            parent = max(latest, key=lambda t: (latest[t], t))
+        said[turn] = rng.sample(phrases, 4)
+        rows.append((1, turn, quoted + "\n".join(textwrap.wrap(" ".join(said[turn]), 50)), parent))
+    df = spark.createDataFrame(rows, "conv_id long, turn long, text string, want long")
+    found = quotations.link_quotations(df).collect()
+    assert len(found) == len(rows) and [r for r in found if r.parent != r.want] == []
+    # a list without sentences is known by its lines
+    lists = spark.createDataFrame([(1, 0, "milk\ntea\nrice"), (1, 1, "bread"), (1, 2, "> tea\nwe have some")], "conv_id long, turn long, text string")
+    assert {r.turn: r.parent for r in quotations.link_quotations(lists).collect()} == {0: None, 1: None, 2: 0}

@@ -1,28 +1,72 @@
 """Linking quotations in messages to the messages they quote.
 
-Lines that begin with ``>`` are quoted, once for each sign. A quoted passage is found in the earliest
-message of its conversation that says it in its own words. The message whose words a reply quotes most at
-the first level is the one it answers. What remains are conversations in reply order without quotes.
+Lines that begin with ``>`` are quoted, once for each sign. Neighbouring lines of one level are a passage, and a passage is
+known by its sentences, so that it is found however a mail program has wrapped it. Its lines count as well, for lists and
+other text without sentences. Each is looked up in the nearest earlier message of its conversation that says it in its own
+words. The message whose words a reply quotes most at the first level is the one it answers. What remains are conversations
+in reply order without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.textarrays import keep_table
 
+SLICE_TURNS = 1_000
 _QUOTED = r"\A\s*>"
+_SENTENCE_END = r"(?<=[.!?…。！？])\s+"
 
 
 def _lines(text: Column) -> Column:
-    """Level, hash and length of each line that is not blank, without regard to case, quote signs and white space."""
+    """Level and words of each line, without regard to case, quote signs and white space."""
     def line(raw: Column) -> Column:
         signs = F.regexp_extract(raw, r"\A((?:\s*>)*)", 1)
         said = F.lower(F.trim(F.regexp_replace(F.substr(raw, F.length(signs) + 1), r"\s+", " ")))
-        return F.struct(F.regexp_count(signs, F.lit(">")).alias("level"), F.xxhash64(said).alias("hash"), F.length(said).alias("chars"))
+        return F.struct(F.regexp_count(signs, F.lit(">")).alias("level"), said.alias("said"))
 
-    return F.filter(F.transform(F.split(text, "\r?\n"), line), lambda x: x["chars"] > 0)
+    return F.transform(F.split(text, "\r?\n"), line)
+
+
+def _passages(lines: Column) -> Column:
+    """Neighbouring lines of one level as one, after as many signs as they have levels. Blank lines part passages."""
+    def joined(line: Column, i: Column) -> Column:
+        before = F.get(lines, i - 1)
+        goes_on = (before["level"] == line["level"]) & (before["said"] != "") & (line["said"] != "")
+        return F.when(goes_on, F.concat(F.lit(" "), line["said"])).otherwise(
+            F.concat(F.lit("\n"), F.repeat(F.lit(">"), line["level"]), line["said"]))
+
+    return F.split(F.array_join(F.transform(lines, joined), ""), "\n")
+
+
+def _sentences(passage: Column) -> Column:
+    level = F.length(F.regexp_extract(passage, r"\A(>*)", 1))
+    return F.transform(F.split(F.substr(passage, level + 1), _SENTENCE_END), lambda said: F.struct(level.alias("level"), said.alias("said")))
+
+
+def _pieces(messages: DataFrame) -> DataFrame:
+    """Each line and sentence of a message once for each level at which it stands there."""
+    lines = messages.withColumn("lines", _lines(F.col("text")))
+    both = lines.select("thread", "turn", F.explode(F.array(
+        F.struct(F.lit(True).alias("is_line"), F.col("lines").alias("pieces")),
+        F.struct(F.lit(False).alias("is_line"), F.flatten(F.transform(_passages(F.col("lines")), _sentences)).alias("pieces")))).alias("x"))
+    pieces = both.select("thread", "turn", "x.is_line", F.explode("x.pieces").alias("piece")).where("piece.said != ''")
+    chars = F.length("piece.said")
+    return pieces.groupBy("thread", "turn", F.col("piece.level").alias("level"), F.xxhash64("piece.said").alias("hash")).agg(
+        F.max(F.when(F.col("is_line"), chars)).alias("line_chars"), F.max(F.when(~F.col("is_line"), chars)).alias("sentence_chars"))
+
+
+def _with_origin(pieces: DataFrame) -> DataFrame:
+    """Quoted pieces with the latest earlier turn that says them (``origin``). Long conversations are cut into slices, and
+    what earlier slices say last enters each as one more row, so that no phrase of a conversation is one task."""
+    keys = ["thread", "hash", "slice"]
+    sliced = pieces.withColumns({"slice": F.floor(F.col("turn") / SLICE_TURNS), "said_at": F.when(F.col("level") == 0, F.col("turn"))})
+    earlier = Window.partitionBy("thread", "hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(keys).agg(F.max("said_at").alias("said_at")).withColumn("said_at", F.max("said_at").over(earlier))
+    before = Window.partitionBy(keys).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    return sliced.unionByName(carried.where("said_at is not null"), allowMissingColumns=True).withColumn(
+        "origin", F.max("said_at").over(before)).where("level > 0 and origin is not null")
 
 
 def own_words(text: Column) -> Column:
@@ -51,12 +95,10 @@ def link_quotations(df: DataFrame, thread: str = "conv_id", turn: str = "turn",
     A message that quotes nothing known begins a thread of its own: no parent, depth 0. Repeated rows of a turn count as
     one message. Null texts have no words; messages without a turn or conversation are neither quoted nor linked.
     """
-    said = df.select(F.col(thread).alias("thread"), F.col(turn).cast("long").alias("turn"), F.explode(_lines(F.col(text))).alias("line"))
-    said = said.where("thread is not null and turn is not null").select("thread", "turn", "line.*")
-    first = said.where("level = 0").groupBy("thread", "hash").agg(F.min("turn").alias("origin"))
-    quoted = said.where("level > 0").groupBy("thread", "turn", "level", "hash").agg(F.sum("chars").alias("chars"))
-    linked = quoted.join(first, ["thread", "hash"]).where("origin < turn").groupBy("thread", "turn", "level", "origin").agg(
-        F.sum("chars").alias("chars"))
+    messages = df.select(F.col(thread).alias("thread"), F.col(turn).cast("long").alias("turn"), F.col(text).alias("text"))
+    pieces = keep_table(_pieces(messages.where("thread is not null and turn is not null")), "quoted-pieces")
+    linked = _with_origin(pieces).groupBy("thread", "turn", "level", "origin").agg(
+        F.greatest(F.sum("line_chars"), F.sum("sentence_chars")).alias("chars"))
     levels = linked.groupBy("thread", "turn", "level").agg(F.max(F.struct("chars", "origin")).alias("most"))
     quote = F.struct("level", F.col("most.origin").alias("turn"), F.col("most.chars").alias("chars"))
     replies = keep_table(levels.groupBy("thread", "turn").agg(F.array_sort(F.collect_list(quote)).alias("quotes")).withColumn(

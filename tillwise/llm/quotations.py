@@ -76,16 +76,18 @@ def own_words(text: Column) -> Column:
 
 def _threads(replies: DataFrame) -> DataFrame:
     """The first message (``root``) above each reply and the number of replies up to it (``depth``). Each round doubles
-    the distance that a message looks up."""
-    up = keep_table(replies.select("thread", "turn", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")), "threads")
+    the distance that a message looks up; those that have met their root stay out of later rounds."""
+    moving = replies.select("thread", "turn", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended"))
+    ended = moving.where("false")
     while True:
-        above = up.select("thread", F.col("turn").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        further = keep_table(up.join(above, ["thread", "root"], "left").select(
+        above = ended.unionByName(moving).select("thread", F.col("turn").alias("root"), F.col("root").alias("higher"),
+                                                 F.col("depth").alias("more"), F.col("ended").alias("at_root"))
+        step = keep_table(moving.join(above, ["thread", "root"], "left").select(
             "thread", "turn", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")), "threads")
-        up = further.drop("moved")
-        if further.where("moved").isEmpty():
-            return up
+            F.coalesce("at_root", F.lit(True)).alias("ended")), "threads")
+        ended, moving = ended.unionByName(step.where("ended")), step.where("not ended")
+        if moving.isEmpty():
+            return ended.drop("ended")
 
 
 def link_quotations(df: DataFrame, thread: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:

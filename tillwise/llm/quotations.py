@@ -16,17 +16,17 @@ from tillwise.llm.textarrays import keep_table
 
 SLICE_TURNS = 1_000
 _QUOTED = r"\A\s*>"
-_SENTENCE_END = r"(?<=[.!?…。！？])\s+"
+_SENTENCE_END = r"(?<=[.!?…。！？]) "
 
 
 def _lines(text: Column) -> Column:
     """Level and words of each line, without regard to case, quote signs and white space."""
     def line(raw: Column) -> Column:
-        signs = F.regexp_extract(raw, r"\A((?:\s*>)*)", 1)
-        said = F.lower(F.trim(F.regexp_replace(F.substr(raw, F.length(signs) + 1), r"\s+", " ")))
-        return F.struct(F.regexp_count(signs, F.lit(">")).alias("level"), said.alias("said"))
+        said = F.ltrim(raw, F.lit(" >"))
+        signs = F.substr(raw, F.lit(1), F.length(raw) - F.length(said))
+        return F.struct(F.length(F.replace(signs, F.lit(" "))).alias("level"), F.rtrim(said).alias("said"))
 
-    return F.transform(F.split(text, "\r?\n"), line)
+    return F.transform(F.split(F.lower(F.regexp_replace(text, r"[^\S\n]+", " ")), "\n"), line)
 
 
 def _passages(lines: Column) -> Column:
@@ -41,8 +41,9 @@ def _passages(lines: Column) -> Column:
 
 
 def _sentences(passage: Column) -> Column:
-    level = F.length(F.regexp_extract(passage, r"\A(>*)", 1))
-    return F.transform(F.split(F.substr(passage, level + 1), _SENTENCE_END), lambda said: F.struct(level.alias("level"), said.alias("said")))
+    said = F.ltrim(passage, F.lit(">"))
+    level = F.length(passage) - F.length(said)
+    return F.transform(F.split(said, _SENTENCE_END), lambda x: F.struct(level.alias("level"), x.alias("said")))
 
 
 def _pieces(messages: DataFrame) -> DataFrame:

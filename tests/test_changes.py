@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tests.compare import _norm, assert_same_rows, rows_of_spark
-from tillwise.operators import changes, ledger, reports, users
+from tillwise.operators import browse, changes, ledger, reports, users
 from tillwise.sources import schemas
 from tillwise.sources.tables import Tables
 from tillwise.streaming import sales as stream_sales
@@ -175,3 +175,16 @@ def test_validate_categories_agrees_with_category_changes(tables):
     keys = tables.spark.createDataFrame([(first.username.upper(),)], "username string")
     got = browse.lookup_users(tables, keys, by="username").collect()
     assert [r.user_id for r in got] == [first.user_id] and "lockout_until" not in got[0].asDict()
+
+
+def test_clearing_by_many_requests_of_one_user(spark, tables):
+    # Made up: user 1 clears every other minute, up to the 4,000th; notifications come each minute, some after the last request.
+    notes = spark.range(5000).selectExpr("id as notification_id", "1L as user_id", "'Read' as status",
+                                         "timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, 0, 0, id) as created_at")
+    asked = spark.range(0, 4001, 2).selectExpr("1L as user_id", "timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, 0, 0, id) as cleared_at")
+    removed = browse.cleared_notifications(tables.with_table("notifications", notes), asked)
+    plan = removed._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_" not in plan  # no notification is compared with a list of all requests
+    start = dt.datetime(2025, 1, 1)
+    assert {r.notification_id: r.cleared_at for r in removed.collect()} == {
+        i: start + dt.timedelta(minutes=i + i % 2) for i in range(4001)}

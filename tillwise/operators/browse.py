@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillwise.functions.columns import ceil_div, with_scalars
-from tillwise.functions.dates import exact_times, whole_days
+from tillwise.functions.dates import exact_times, ntz_micros, whole_days
 from tillwise.functions.money import money_text
 from tillwise.functions.text import matches_any
+from tillwise.operators.ordered import running_sums
 from tillwise.session import scratch_path
 from tillwise.sources.tables import Tables
 
@@ -418,11 +419,13 @@ WHERE k.value IS NOT NULL
 def cleared_notifications(tables: Tables, requests: DataFrame) -> DataFrame:
     """The notifications that requests (``user_id``, ``cleared_at``) remove: all that the user had by then, with the
     time of the first request that took them."""
-    n = tables.notifications.select("notification_id", "user_id", "status", "created_at")
-    times = requests.where("user_id is not null").groupBy("user_id").agg(F.array_sort(F.collect_set("cleared_at")).alias("times"))
-    after = F.filter("times", lambda t: t >= F.col("created_at"))
-    return n.join(times, "user_id").select("notification_id", "user_id", "status", F.get(after, F.lit(0)).alias("cleared_at")
-                                           ).where("cleared_at is not null")
+    n = tables.notifications.select("notification_id", "user_id", "status", F.col("created_at").alias("at"), F.lit(1).alias("rank"))
+    asked = requests.where("user_id is not null and cleared_at is not null").select("user_id", F.col("cleared_at").alias("at"), F.lit(0).alias("rank")).distinct()
+    # Newest first, requests before the notifications of their moment: the last request seen is the first that took a notification.
+    both = n.unionByName(asked, allowMissingColumns=True).withColumn("back", -ntz_micros("at"))
+    request = F.when(F.col("rank") == 0, F.struct("back", "at"))
+    seen = running_sums(both, "user_id", ["back", "rank", "notification_id"], {"request": (request, "max")})
+    return seen.where("rank = 1 and request is not null").select("notification_id", "user_id", "status", F.col("request.at").alias("cleared_at"))
 
 
 CLEARED_NOTIFICATIONS_SQL = """

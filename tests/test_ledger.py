@@ -3,12 +3,15 @@ ledger equals a sequential model."""
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of_spark
 from tillwise.operators import changes, ledger
+from tillwise.plans import runs
+from tillwise.plans.publish import publish_batch
 
 
 def test_sale_ledger_with_hot_products_sliced(tables, duck):
@@ -90,3 +93,16 @@ def test_price_changes_alert_staff_with_both_prices(tables):
             price[p.product_id] = new
     got = {r.event_id: (r.related_id, r.old_price, r.new_price, r.audience, r.type) for r in changes.price_change_alerts(tables).collect()}
     assert got == want and want
+
+
+def test_notifications_to_many_users_take_little_room(spark, scratch):
+    # Made up: 500 alerts to each of 2,000 users.
+    users = spark.range(1, 2001).selectExpr("id as user_id", "'Staff' as role")
+    alerts = spark.range(500).selectExpr("'all' as audience", "concat('item:', id) as alert_key", "'LOW_STOCK' as type", "id as related_id",
+                                         "concat('Low stock of ', id) as message", "timestamp_ntz'2025-01-01' as created_at")
+    rows = runs.notification_rows(alerts, users)
+    assert "sequence(" not in rows._jdf.queryExecution().optimizedPlan().toString()  # users are joined once, not once a share of alerts
+    publish_batch({"notes": rows}, scratch, "1")
+    stored = spark.read.parquet(os.path.join(scratch, "batch=1", "notes"))
+    assert stored.count() == stored.select("notification_id").distinct().count() == stored.select("user_id", "related_id").distinct().count() == 1_000_000
+    assert sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(scratch) for f in files) < 2_000_000

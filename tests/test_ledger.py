@@ -80,6 +80,16 @@ def test_alerts_to_everyone_are_spread_over_tasks(spark, tables):
     assert notes.count() == 4000 * tables.users.count()
 
 
+def test_few_bytes_of_alerts_still_use_all_tasks(spark):
+    # Made up: 8,000 short alerts to up to 50 users; adaptive execution is on, as in any job.
+    users = spark.range(50).selectExpr("id as user_id", "if(id < 10, 'Admin', 'Staff') as role")
+    alerts = spark.range(8000).selectExpr("if(id % 4 = 0, 'Admin', 'all') as audience", "id as alert")
+    notes = ledger.fan_out(alerts, users)
+    tasks = [r["count"] for r in notes.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 6000 * 50 + 2000 * 10
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(tasks) < sum(tasks) / 4
+
+
 def test_price_changes_alert_staff_with_both_prices(tables):
     """Each applied change of a selling price gives one alert, from the price before it to the new one."""
     price = {r.product_id: r.selling_price for r in tables.products.collect()}

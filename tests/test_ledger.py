@@ -90,6 +90,19 @@ def test_few_bytes_of_alerts_still_use_all_tasks(spark):
     assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(tasks) < sum(tasks) / 4
 
 
+def test_alerts_stay_spread_when_recipients_are_too_many_to_broadcast(spark):
+    # Made up: most alerts go to everyone. Without broadcasts, recipients are joined as if there were very many.
+    users = spark.range(50).selectExpr("id as user_id", "if(id < 10, 'Admin', 'Staff') as role")
+    alerts = spark.range(8000).selectExpr("if(id % 4 = 0, 'Admin', 'all') as audience", "id as alert")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        tasks = [r["count"] for r in ledger.fan_out(alerts, users).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(tasks) == 6000 * 50 + 2000 * 10 and max(tasks) < sum(tasks) / 4
+
+
 def test_price_changes_alert_staff_with_both_prices(tables):
     """Each applied change of a selling price gives one alert, from the price before it to the new one."""
     price = {r.product_id: r.selling_price for r in tables.products.collect()}
